@@ -18,6 +18,7 @@ from ledgerlark.operators.standardize import coerce_measures as coerce
 from ledgerlark.operators.standardize import flag_defects as flags
 from ledgerlark.operators.standardize import parse_dates, standardize_text as standardize
 from ledgerlark.operators.standardize import typed_sales
+from ledgerlark.plans import reference_sql
 from ledgerlark.sources.tables import read_table
 
 RAW = "raw_sale_rows"
@@ -129,3 +130,86 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def typed_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized, typed, unrepaired raw rows (used by the rule jobs)."""
     return typed_sales(raw_rows(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the jobs above.
+_R = reference_sql
+
+STANDARDIZE_TEXT_SQL = f"""
+SELECT src_file, line_no, {_R.std_text('Gender_Category')} AS Gender_Category,
+       {_R.std_text('Product_Line')} AS Product_Line, {_R.std_text('Product_Name')} AS Product_Name,
+       {_R.std_size('Size')} AS Size, {_R.std_text('Sales_Channel')} AS Sales_Channel,
+       {_R.region('Region')} AS Region
+FROM raw_sale_rows"""
+
+COERCE_MEASURES_SQL = f"""
+SELECT src_file, line_no, {_R.whole('Order_ID')} AS Order_ID, {_R.num('Units_Sold')} AS Units_Sold,
+       {_R.num('MRP')} AS MRP, {_R.num('Discount_Applied')} AS Discount_Applied,
+       {_R.num('Revenue')} AS Revenue, {_R.num('Revenue')} AS Original_Revenue, {_R.num('Profit')} AS Profit
+FROM raw_sale_rows"""
+
+PARSE_ORDER_DATES_SQL = f"""
+SELECT src_file, line_no, {_R.order_date('Order_Date')} AS Order_Date FROM raw_sale_rows"""
+
+FLAG_DEFECTS_SQL = f"""
+WITH t AS (
+  SELECT src_file, line_no, {_R.num('Units_Sold')} AS u, {_R.num('MRP')} AS m,
+         {_R.num('Discount_Applied')} AS d, {_R.order_date('Order_Date')} AS od
+  FROM raw_sale_rows)
+SELECT src_file, line_no, u IS NULL AS Units_Was_Missing, coalesce(u <= 0, false) AS Units_Was_Invalid,
+       m IS NULL AS MRP_Was_Missing, d IS NULL AS Discount_Was_Missing,
+       coalesce(NOT (d BETWEEN 0 AND 1), false) AS Discount_Was_Invalid, od IS NULL AS Date_Was_Missing
+FROM t"""
+
+RECONCILE_REVENUE_SQL = f"""
+WITH t AS (
+  SELECT src_file, line_no, {_R.num('Revenue')} AS o,
+         {_R.calculated(_R.num('Units_Sold'), _R.num('MRP'), _R.num('Discount_Applied'))} AS c
+  FROM raw_sale_rows), d AS (
+  SELECT *, {_R.round_even_cents('o - c')} AS diff FROM t)
+SELECT src_file, line_no, o AS Original_Revenue, c AS Calculated_Revenue, diff AS Revenue_Difference,
+       abs(o - c) <= 0.01 + 0.00001 * abs(c) AS Revenue_Match, coalesce(abs(diff) > 0.01, false) AS Revenue_Mismatch
+FROM d"""
+
+AUDIT_NOTES_SQL = f"""
+WITH t AS (
+  SELECT src_file, line_no, {_R.num('Units_Sold')} AS u, {_R.num('MRP')} AS m,
+         {_R.num('Discount_Applied')} AS d FROM raw_sale_rows)
+SELECT src_file, line_no, {_R.labels(('u IS NULL', 'Units Imputed in V1'),
+                                     ('u <= 0', 'Invalid Units Corrected in V1'),
+                                     ('m IS NULL', 'MRP Imputed in V1'),
+                                     ('d IS NULL', 'Discount Imputed in V1'),
+                                     ('NOT (d BETWEEN 0 AND 1)', 'Invalid Discount Corrected in V1'))} AS audit_note
+FROM t"""
+
+
+def _impute_sql(value_expr: str, keys: dict[str, str], out: str, flags: str) -> str:
+    key_cols = ", ".join(f"{expr} AS {name}" for name, expr in keys.items())
+    key_names = ", ".join(keys)
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    join = " AND ".join(f"b.{k} = g.{k}" for k in keys)
+    return f"""
+WITH b AS (
+  SELECT src_file, line_no, {key_cols}, {value_expr} AS v, {flags} FROM raw_sale_rows
+), g AS (
+  SELECT {key_names}, median(v) AS gm FROM b WHERE {complete} AND v IS NOT NULL GROUP BY {key_names}
+), s1 AS (
+  SELECT b.*, coalesce(b.v, g.gm) AS v1 FROM b LEFT JOIN g ON {join}
+), o AS (SELECT median(v1) AS om FROM s1)
+SELECT src_file, line_no, coalesce(v1, om) AS {out}, * EXCLUDE (src_file, line_no, {key_names}, v, v1, om)
+FROM s1, o"""
+
+
+IMPUTE_UNITS_SQL = _impute_sql(
+    f"CASE WHEN {_R.num('Units_Sold')} > 0 THEN {_R.num('Units_Sold')} END",
+    {"k1": _R.std_text("Product_Name"), "k2": _R.std_text("Sales_Channel")}, "Units_Sold",
+    f"{_R.num('Units_Sold')} IS NULL AS Units_Was_Missing, coalesce({_R.num('Units_Sold')} <= 0, false) AS Units_Was_Invalid")
+
+IMPUTE_PRICE_SQL = _impute_sql(
+    _R.num("MRP"), {"k1": _R.std_text("Product_Name")}, "MRP", f"{_R.num('MRP')} IS NULL AS MRP_Was_Missing")
+
+IMPUTE_DISCOUNT_SQL = _impute_sql(
+    f"CASE WHEN {_R.num('Discount_Applied')} BETWEEN 0 AND 1 THEN {_R.num('Discount_Applied')} END",
+    {"k1": _R.std_text("Sales_Channel")}, "Discount_Applied",
+    f"{_R.num('Discount_Applied')} IS NULL AS Discount_Was_Missing, "
+    f"coalesce(NOT ({_R.num('Discount_Applied')} BETWEEN 0 AND 1), false) AS Discount_Was_Invalid")

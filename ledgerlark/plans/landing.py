@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlark import sales
+from ledgerlark.functions.text import WHITESPACE_CHARS
 from ledgerlark.session import fresh_path
 from ledgerlark.sources import landing
 from ledgerlark.sources.tables import read_table
@@ -39,3 +41,42 @@ def ingest_landing_files(spark: SparkSession, folder: str, out_path: str | None
     rows.write.mode("append").parquet(f"{out_path}/raw_sale_rows")
     bad.write.mode("append").parquet(f"{out_path}/quarantine")
     return spark.read.parquet(f"{out_path}/raw_sale_rows")
+
+
+# Reference SQL (DuckDB, tables registered as views) for the jobs above.
+_WS = "||".join(f"chr({ord(ch)})" for ch in WHITESPACE_CHARS)
+_PARSED_CTE = f"""
+l AS (
+  SELECT src_file, line_no, line, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r+$', '') AS clean
+  FROM landing_lines
+), p AS (
+  SELECT *, (length(clean) - length(replace(clean, '"', ''))) % 2 = 1 AS unclosed,
+         list_transform(regexp_extract_all(',' || clean, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2
+                          THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields
+  FROM l
+), h AS (
+  SELECT src_file, list_transform(fields, lambda f: replace(trim(f, {_WS}), ' ', '_')) AS header
+  FROM p WHERE line_no = 1
+), d AS (
+  SELECT p.*, h.header,
+         CASE WHEN unclosed THEN 'unclosed quote' WHEN len(fields) <> len(header) THEN 'wrong field count' END
+           AS reason
+  FROM p JOIN h USING (src_file) WHERE line_no <> 1 AND clean <> ''
+)"""
+
+LANDING_QUARANTINE_SQL = f"WITH {_PARSED_CTE} SELECT src_file, line_no, line, reason FROM d WHERE reason IS NOT NULL"
+
+INGEST_LANDING_FILES_SQL = f"WITH {_PARSED_CTE} SELECT src_file, line_no, " + ", ".join(
+    f"nullif(fields[list_position(header, '{c}')], '') AS {c}" for c in sales.RAW_FIELDS
+) + " FROM d WHERE reason IS NULL"
+
+_EXPECTED = "[" + ", ".join(f"'{c}'" for c in sales.RAW_FIELDS) + "]"
+
+LANDING_HEADER_MAP_SQL = f"""
+WITH {_PARSED_CTE}, e AS (
+  SELECT src_file, unnest(fields) AS raw_header, generate_subscripts(fields, 1) AS position FROM p WHERE line_no = 1)
+SELECT src_file, CAST(position AS INTEGER) AS position, raw_header,
+       replace(trim(raw_header, {_WS}), ' ', '_') AS column_name,
+       coalesce(replace(trim(raw_header, {_WS}), ' ', '_') = {_EXPECTED}[position], false) AS expected
+FROM e"""

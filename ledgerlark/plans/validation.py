@@ -16,6 +16,7 @@ from ledgerlark.functions.numbers import order_key, parse_number
 from ledgerlark.operators import quality, rules, stages
 from ledgerlark.operators.duplicates import flag_duplicate_keys
 from ledgerlark.operators.reconcile import calculated_revenue
+from ledgerlark.plans import reference_sql
 from ledgerlark.plans.cleaning import raw_rows
 from ledgerlark.session import fresh_path
 
@@ -124,3 +125,50 @@ def validate_sales(spark: SparkSession, folder: str) -> DataFrame:
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Seventeen (Metric, Count) rows over the validated rows."""
     return quality.validation_report(stages.validate(stages.clean(raw_rows(spark, folder))))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the jobs above.
+_R = reference_sql
+
+REJECTION_RULES_RAW_SQL = f"WITH {_R.RAW_STATUS_CTE} SELECT src_file, line_no, rejection_reason FROM ruled"
+
+FLAG_DUPLICATE_ORDERS_SQL = f"""
+WITH {_R.RAW_STATUS_CTE}
+SELECT src_file, line_no, CAST(order_rows AS BIGINT) AS order_rows, order_rows > 1 AS Duplicate_Order_ID,
+       warning_reason FROM ruled"""
+
+RECORD_STATUS_RAW_SQL = f"""
+WITH {_R.RAW_STATUS_CTE}
+SELECT src_file, line_no, rejection_reason, warning_reason, Record_Status FROM ruled"""
+
+REJECTION_REASON_COUNTS_SQL = f"""
+WITH {_R.RAW_STATUS_CTE}
+SELECT rejection_reason, CAST(count(*) AS BIGINT) AS rows FROM ruled WHERE rejection_reason <> ''
+GROUP BY rejection_reason ORDER BY rows DESC, rejection_reason"""
+
+_DROP = ("make_date(CAST(regexp_extract(src_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$', 2) AS INTEGER), "
+         "CAST(regexp_extract(src_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$', 3) AS INTEGER), "
+         "CAST(regexp_extract(src_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$', 4) AS INTEGER))")
+
+QUALITY_BY_FILE_SQL = f"""
+WITH {_R.RAW_STATUS_CTE}
+SELECT src_file, {_DROP} AS drop_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(Record_Status = 'Valid') AS BIGINT) AS valid_rows,
+       CAST(count_if(Record_Status = 'Warning') AS BIGINT) AS warning_rows,
+       CAST(count_if(Record_Status = 'Rejected') AS BIGINT) AS rejected_rows,
+       count_if(Record_Status = 'Rejected') * 100.0 / count(*) AS rejected_pct
+FROM ruled GROUP BY src_file"""
+
+MONTHLY_QUALITY_TREND_SQL = f"""
+WITH {_R.RAW_STATUS_CTE}
+SELECT CAST(date_trunc('month', od) AS DATE) AS order_month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(Record_Status = 'Rejected') AS BIGINT) AS rejected_rows,
+       CAST(count_if(Record_Status = 'Warning') AS BIGINT) AS warning_rows,
+       count_if(Record_Status = 'Rejected') * 100.0 / count(*) AS rejected_pct
+FROM ruled GROUP BY 1"""
+
+LATE_ROWS_BY_FILE_SQL = f"""
+WITH r AS (SELECT src_file, {_DROP} AS drop_date, {_R.order_date('Order_Date')} AS od FROM raw_sale_rows)
+SELECT src_file, drop_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(drop_date - od > 30) AS BIGINT) AS late_rows, CAST(max(drop_date - od) AS INTEGER) AS max_lag_days
+FROM r GROUP BY src_file, drop_date HAVING count_if(drop_date - od > 30) > 0"""

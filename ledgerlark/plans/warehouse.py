@@ -236,3 +236,102 @@ def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return row.select(F.explode(F.arrays_zip(
         F.array(*[F.lit(p) for p in REVENUE_PROBABILITIES]).alias("p"), F.col("_q").alias("value")))
         .alias("_z")).select(F.col("_z.p").cast("double").alias("p"), F.col("_z.value").alias("value"))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the jobs above.
+_CAL = ("(SELECT DISTINCT Date_ID, Year, Month, Month_Name, Quarter, Day FROM wh_dim_date)")
+_REV = "CAST(sum(CAST(Calculated_Revenue AS DECIMAL(18,2))) AS DOUBLE)"
+_PROFIT = "CAST(sum(CAST(Profit AS DECIMAL(18,2))) AS DOUBLE)"
+_MARGIN = ("CAST(round(sum(CAST(Profit AS DECIMAL(18,2))) * 100 / "
+           "nullif(sum(CAST(Calculated_Revenue AS DECIMAL(18,2))), 0), 2) AS DOUBLE)")
+
+TOTAL_REVENUE_SQL = f"SELECT {_REV} AS total_revenue FROM wh_fact_sales"
+TOTAL_PROFIT_SQL = f"SELECT {_PROFIT} AS total_profit FROM wh_fact_sales"
+PROFIT_MARGIN_SQL = f"SELECT {_MARGIN} AS profit_margin_percentage FROM wh_fact_sales"
+
+TOP_PRODUCTS_SQL = f"""
+SELECT p.Product_Name, {_REV} AS revenue FROM wh_fact_sales f JOIN wh_dim_product p USING (Product_ID)
+GROUP BY p.Product_Name ORDER BY revenue DESC NULLS FIRST, p.Product_Name LIMIT 10"""
+
+REGION_PERFORMANCE_SQL = f"""
+SELECT r.Region, {_REV} AS revenue, {_PROFIT} AS profit FROM wh_fact_sales f JOIN wh_dim_region r USING (Region_ID)
+GROUP BY r.Region ORDER BY revenue DESC NULLS FIRST, r.Region NULLS LAST"""
+
+MONTHLY_TREND_SQL = f"""
+SELECT Year, Month_Name, revenue FROM (
+  SELECT d.Year, d.Month, d.Month_Name, {_REV} AS revenue FROM wh_fact_sales f JOIN {_CAL} d USING (Date_ID)
+  GROUP BY ALL) ORDER BY Year, Month"""
+
+MONTH_OF_YEAR_REVENUE_SQL = f"""
+SELECT d.Month_Name, d.Month, {_REV} AS revenue FROM wh_fact_sales f JOIN {_CAL} d USING (Date_ID)
+GROUP BY ALL ORDER BY d.Month"""
+
+FILTER_OPTIONS_SQL = """
+SELECT dimension, value FROM (
+  SELECT DISTINCT 'year' AS dimension, 0 AS o, Year AS n, CAST(Year AS VARCHAR) AS value FROM wh_dim_date
+  UNION ALL SELECT DISTINCT 'region', 1, NULL, Region FROM wh_dim_region
+  UNION ALL SELECT DISTINCT 'channel', 2, NULL, Sales_Channel FROM wh_dim_channel)
+ORDER BY o, n NULLS LAST, value NULLS LAST"""
+
+_STAR3 = (f"wh_fact_sales f JOIN {_CAL} d USING (Date_ID) JOIN wh_dim_region r USING (Region_ID) "
+          "JOIN wh_dim_channel c USING (Channel_ID)")
+
+FILTERED_KPIS_SQL = f"""
+SELECT {_REV} AS revenue, {_PROFIT} AS profit, CAST(count(Order_ID) AS BIGINT) AS orders FROM {_STAR3}
+WHERE d.Year IN (2024, 2025) AND r.Region IN ('Mumbai', 'Pune', 'Hyderabad') AND c.Sales_Channel IN ('Online')"""
+
+REVENUE_BY_REGION_SQL = f"""
+SELECT r.Region, {_REV} AS revenue FROM wh_fact_sales f JOIN {_CAL} d USING (Date_ID)
+JOIN wh_dim_region r USING (Region_ID) WHERE d.Year IN (2024)
+GROUP BY r.Region ORDER BY revenue DESC NULLS FIRST, r.Region NULLS LAST"""
+
+REVENUE_BY_CHANNEL_SQL = f"""
+SELECT c.Sales_Channel, {_REV} AS revenue FROM wh_fact_sales f JOIN {_CAL} d USING (Date_ID)
+JOIN wh_dim_channel c USING (Channel_ID) WHERE d.Year IN (2024)
+GROUP BY c.Sales_Channel ORDER BY revenue DESC NULLS FIRST, c.Sales_Channel NULLS LAST"""
+
+CHANNEL_SHARE_SQL = f"""
+WITH t AS ({REVENUE_BY_CHANNEL_SQL})
+SELECT Sales_Channel, revenue, CASE WHEN sum(revenue) OVER () <> 0
+       THEN revenue * 100 / sum(revenue) OVER () END AS share_pct FROM t"""
+
+YEARLY_KPIS_SQL = f"""
+SELECT d.Year, {_REV} AS revenue, {_PROFIT} AS profit, CAST(count(Order_ID) AS BIGINT) AS orders,
+       {_MARGIN} AS margin_pct
+FROM wh_fact_sales f JOIN {_CAL} d USING (Date_ID) GROUP BY d.Year ORDER BY d.Year"""
+
+KPI_CUBE_SQL = f"""
+SELECT d.Year, r.Region, c.Sales_Channel, {_REV} AS revenue, {_PROFIT} AS profit,
+       CAST(count(Order_ID) AS BIGINT) AS orders
+FROM {_STAR3} GROUP BY ALL"""
+
+REGION_CHANNEL_MARGIN_SQL = f"""
+SELECT r.Region, c.Sales_Channel, {_REV} AS revenue, {_PROFIT} AS profit, avg(Discount_Applied) AS avg_discount,
+       {_MARGIN} AS margin_pct
+FROM wh_fact_sales f JOIN wh_dim_region r USING (Region_ID) JOIN wh_dim_channel c USING (Channel_ID)
+GROUP BY ALL"""
+
+PRODUCT_LINE_GENDER_REVENUE_SQL = f"""
+SELECT p.Product_Line, p.Gender_Category, {_REV} AS revenue, sum(Units_Sold) AS units,
+       CAST(count(*) AS BIGINT) AS lines
+FROM wh_fact_sales f JOIN wh_dim_product p USING (Product_ID) GROUP BY ALL"""
+
+PREVIEW_FACTS_SQL = "SELECT * FROM wh_fact_sales ORDER BY Sales_ID LIMIT 10"
+
+STAR_INTEGRITY_CHECK_SQL = " UNION ALL ".join(
+    [f"SELECT 'Null {k}' AS \"Check\", CAST(count_if({k} IS NULL) AS BIGINT) AS \"Count\" FROM wh_fact_sales"
+     for k in ("Product_ID", "Region_ID", "Channel_ID", "Date_ID")]
+    + [f"SELECT 'Orphan {k}', CAST(count(*) AS BIGINT) FROM wh_fact_sales f "
+       f"WHERE f.{k} IS NOT NULL AND f.{k} NOT IN (SELECT {k} FROM {t} WHERE {k} IS NOT NULL)"
+       for k, t in (("Product_ID", "wh_dim_product"), ("Region_ID", "wh_dim_region"),
+                    ("Channel_ID", "wh_dim_channel"), ("Date_ID", "wh_dim_date"))])
+
+REPEATED_DIMENSION_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, CAST({k} AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS copies "
+    f"FROM {t} GROUP BY {k} HAVING count(*) > 1"
+    for d, k, t in (("product", "Product_ID", "wh_dim_product"), ("region", "Region_ID", "wh_dim_region"),
+                    ("channel", "Channel_ID", "wh_dim_channel"), ("date", "Date_ID", "wh_dim_date")))
+
+STREAM_REGION_REVENUE_SQL = f"""
+SELECT r.Region, {_REV} AS revenue, {_PROFIT} AS profit, CAST(count(*) AS BIGINT) AS lines
+FROM wh_fact_sales f JOIN wh_dim_region r USING (Region_ID) GROUP BY r.Region"""

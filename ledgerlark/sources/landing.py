@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ledgerlark import sales
 from ledgerlark.functions.text import WHITESPACE_CHARS
 
-# One field: a quoted run (with "" as an escaped quote) or text up to the
-# next comma, preceded by the start of the line or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its separator: a quoted run (with "" as an escaped quote)
+# or text up to the next comma.  Lines are matched with a comma put in front,
+# so every field starts on a real separator and no match is empty.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 UNCLOSED_QUOTE = "unclosed quote"
 WRONG_FIELD_COUNT = "wrong field count"
@@ -35,7 +36,7 @@ def has_unclosed_quote(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Split at commas outside double quotes; quoted fields lose their quotes."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlark.plans import reference_sql
 from ledgerlark.session import fresh_path
 from ledgerlark.sources.tables import read_table, table_path
 from ledgerlark.streaming import ingest, monitors
@@ -46,3 +47,18 @@ def stream_region_revenue(spark: SparkSession, folder: str, work: str | None = N
     work = work or fresh_path(spark, "stream_region")
     regions = read_table(spark, folder, "wh_dim_region")
     return monitors.region_revenue(spark, table_glob(table_path(folder, "wh_fact_sales")), regions, work)
+
+
+# Reference SQL (DuckDB, tables registered as views): the result each stream
+# must reach once every file has arrived, whatever the batching.
+_R = reference_sql
+
+STREAM_DUPLICATE_ORDERS_SQL = f"""
+SELECT k AS order_key, CAST(count(*) AS BIGINT) AS rows, min(src_file) AS first_file, max(src_file) AS last_file
+FROM (SELECT *, {_R.order_key('Order_ID')} AS k FROM raw_sale_rows) GROUP BY k HAVING count(*) > 1"""
+
+STREAM_DAILY_RAW_REVENUE_SQL = f"""
+WITH r AS (SELECT {_R.order_date('Order_Date')} AS order_date, {_R.num('Revenue')} AS v FROM raw_sale_rows)
+SELECT order_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(v) AS BIGINT) AS revenue_rows,
+       CAST(sum(CAST(v AS DECIMAL(38,12))) AS DOUBLE) AS revenue
+FROM r WHERE order_date IS NOT NULL GROUP BY order_date"""
