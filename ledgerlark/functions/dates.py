@@ -14,6 +14,7 @@ DATE_LAYOUTS = ("yyyy-M-d", "yyyy/M/d", "d-M-yyyy", "d/M/yyyy", "M-d-yyyy", "M/d
 # Year-first and year-last text with one separator used twice.
 _YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
 _YEAR_LAST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})$"
+_ISO = "yyyy-M-d"
 
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
@@ -39,19 +40,16 @@ def parse_order_date(c: Column | str) -> Column:
 
     Year-first text is year, month, day.  Year-last text is day first and
     falls back to month first when that is no real date (``12/25/2024``).
-    Anything else, or an impossible day (``31-02-2024``), gives null.
+    Anything else, or an impossible day (``31-02-2024``), gives null.  The
+    parts are reordered into ISO text with one pattern replacement and read
+    by the strict date parser, which rejects days that do not exist.
     """
     t = date_text(c)
-    y1 = F.regexp_extract(t, _YEAR_FIRST, 1)
-    year_first = _real_date(
-        y1.cast("int"), F.regexp_extract(t, _YEAR_FIRST, 3).cast("int"),
-        F.regexp_extract(t, _YEAR_FIRST, 4).cast("int"))
-    a = F.regexp_extract(t, _YEAR_LAST, 1).cast("int")
-    b = F.regexp_extract(t, _YEAR_LAST, 3).cast("int")
-    y2 = F.regexp_extract(t, _YEAR_LAST, 4).cast("int")
-    year_last = F.coalesce(_real_date(y2, b, a), _real_date(y2, a, b))
+    year_first = F.try_to_date(F.regexp_replace(t, _YEAR_FIRST, "$1-$3-$4"), _ISO)
+    day_first = F.try_to_date(F.regexp_replace(t, _YEAR_LAST, "$4-$3-$1"), _ISO)
+    month_first = F.try_to_date(F.regexp_replace(t, _YEAR_LAST, "$4-$1-$3"), _ISO)
     return (F.when(t.rlike(_YEAR_FIRST), year_first)
-            .when(t.rlike(_YEAR_LAST), year_last))
+            .when(t.rlike(_YEAR_LAST), F.coalesce(day_first, month_first)))
 
 
 def date_key(c: Column | str) -> Column:

@@ -21,6 +21,10 @@ WHITESPACE_CHARS = (
 # letter run.
 RUN_PATTERN = r"(\p{L}+|\P{L}+)"
 
+# A letter that follows a non-letter other than the space: the only place
+# where title case differs from Spark's space-delimited initcap.
+INNER_WORD_START = r"[^\p{L} ]\p{L}"
+
 # Spelling variants of the sales regions and the city each one stands for.
 REGION_ALIASES = {
     "delhi": "Delhi",
@@ -66,14 +70,17 @@ def title_case(c: Column | str) -> Column:
 
     Every other letter is lower-cased: ``air-max 2x`` -> ``Air-Max 2X`` and
     ``men's`` -> ``Men'S``.  ``initcap`` only starts words after spaces, so
-    the text is cut into runs of letters and non-letters and each run is
-    capitalized (a non-letter run has no case to change).
+    such text is cut into runs of letters and non-letters and each run is
+    capitalized (a non-letter run has no case to change).  Text where every
+    word starts after a space - most names - takes the cheaper ``initcap``,
+    which gives the same result there.
     """
-    pieces = F.regexp_extract_all(_col(c), F.lit(RUN_PATTERN), 1)
+    c = _col(c)
+    pieces = F.regexp_extract_all(c, F.lit(RUN_PATTERN), 1)
     capitalized = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
     )
-    return F.when(_col(c).isNotNull(), F.array_join(capitalized, ""))
+    return F.when(c.rlike(INNER_WORD_START), F.array_join(capitalized, "")).otherwise(F.initcap(c))
 
 
 def standard_text(c: Column | str) -> Column:

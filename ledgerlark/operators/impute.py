@@ -66,20 +66,44 @@ def fill_with_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataFra
 
 
 def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
-    """Apply several independent median repairs in one projection.
+    """Apply several independent median repairs with shared passes.
 
     ``specs`` lists (value, keys) pairs whose keys are not among the repaired
-    values, so every median comes from the same input.  The group medians are
-    small tables joined once each; the overall medians are one row each.
+    values, so every median comes from the same input.  The repairs are
+    stacked into one long (repair, key..., value) table, so one pipeline
+    finds every group median and one more every overall median, instead of
+    a pipeline per repair.  Results equal :func:`fill_with_medians` applied
+    to each pair.
     """
+    width = max(len(keys) for _, keys in specs)
+    key_cols = [f"_k{j}" for j in range(width)]
+    stacked_rows, complete = [], None
+    for i, (value, keys) in enumerate(specs):
+        # Unused key slots hold "" so plain equality still matches them,
+        # while a real null key never matches.
+        slots = [F.col(keys[j]).cast("string") if j < len(keys) else F.lit("") for j in range(width)]
+        stacked_rows.append(F.struct(F.lit(i).alias("_set"), *[s.alias(k) for s, k in zip(slots, key_cols)],
+                                     F.col(value).cast("double").alias("_v")))
+        cond = _complete(keys)
+        complete = F.when(F.col("_set") == i, cond) if complete is None else complete.when(F.col("_set") == i, cond)
+    stacked = df.select(F.explode(F.array(*stacked_rows)).alias("_s")).select("_s.*")
+
+    groups = ["_set", *key_cols]
+    medians = exact_median(stacked.where(complete), groups, "_v", name="_gm").drop("n")
+    step1 = _with_group_median(stacked, medians, groups, "_gm").select(
+        "_set", F.coalesce("_v", "_gm").alias("_v"))
+    # Few groups (one per repair), each a whole column: range buckets.
+    overall = exact_median(step1, ["_set"], "_v", name="_om", by_range=True)
+    # One row holding every overall median.
+    overall_row = overall.agg(*[F.max(F.when(F.col("_set") == i, F.col("_om"))).alias(f"_om_{v}")
+                                for i, (v, _) in enumerate(specs)])
+
     out = df
-    overall_rows = []
-    for value, keys in specs:
-        medians, overall = median_fill_values(df, value, keys)
-        out = _with_group_median(out, medians, list(keys), f"_gm_{value}")
-        overall_rows.append(overall)
-    for overall in overall_rows:
-        out = null_safe_join(out, overall, [], how="left")
+    for i, (value, keys) in enumerate(specs):
+        per_set = medians.where(F.col("_set") == i).select(
+            *[F.col(key_cols[j]).alias(k) for j, k in enumerate(keys)], F.col("_gm").alias(f"_gm_{value}"))
+        out = _with_group_median(out, per_set, list(keys), f"_gm_{value}")
+    out = out.join(F.broadcast(overall_row), how="left")
     return (out.withColumns({v: F.coalesce(F.col(v), F.col(f"_gm_{v}"), F.col(f"_om_{v}")) for v, _ in specs})
             .drop(*[f"_gm_{v}" for v, _ in specs], *[f"_om_{v}" for v, _ in specs]))
 

@@ -1,27 +1,30 @@
-"""Exact medians that scale with the data, per group or over a whole column.
-
-``percentile``/``median`` keep every distinct value of a group in one task's
-memory, and a window sorts a whole group in one task; both break when one
-group (a best-selling product, one sales channel) holds a third of all rows.
-Here the work is spread by value instead:
-
-1. count rows per (group, value) - a partial aggregation, so a hot group is
-   split across tasks by its values;
-2. cut each group's value range into equal-width buckets and count rows per
-   bucket - a small table of at most ``groups x buckets`` rows;
-3. a running sum over that small table finds the bucket(s) holding the two
-   middle ranks;
-4. only the distinct values inside those buckets are sorted, to read the
-   exact middle values.
-
-The result is exact: the buckets only decide where to look.
+"""Exact quantiles and medians that scale with the data.
+
+``percentile``/``median`` aggregates keep a group's distinct values in one
+task's hash map, and a window over raw rows sorts a whole group in one task;
+both break when one group (a best-selling product, one sales channel) holds a
+third of all rows.  Both strategies here first count rows per distinct
+(group, value) - a partial aggregation, so a hot group is combined on the
+map side and spread by value - and then only ever sort distinct values:
+
+* per group, one running-sum window over the distinct values of each group
+  finds the values at the needed ranks.  A task holds one group's distinct
+  values, which the value domain bounds (units, prices in cents, discount
+  rates), not its row count;
+* over a whole column, where one window would hold every distinct value in a
+  single task, the value range is cut into equal-width buckets, a running
+  sum over the bucket counts (at most ``buckets`` rows) finds the buckets
+  holding the needed ranks, and only the values inside those buckets are
+  sorted.
+
+Both are exact: buckets only decide where to look.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
@@ -45,55 +48,79 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
                                            *[F.col(f"_rhs.{c}") for c in rest])
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, weight: str | None = None,
-                    buckets: int = DEFAULT_BUCKETS, midpoint_mean: bool = False) -> DataFrame:
-    """Exact quantiles of ``value`` per group of ``keys`` (all rows when empty).
+def _rank_columns(probs: Sequence[float], n: Column) -> tuple[list[Column], list[Column]]:
+    """0-based ranks each quantile reads: below and above position p * (n - 1)."""
+    positions = [F.lit(float(p)) * (n - 1) for p in probs]
+    lows = [F.floor(pos) for pos in positions]
+    highs = [F.least(F.ceil(pos), n - 1) for pos in positions]
+    return lows, highs
 
-    Quantile p interpolates linearly between the order statistics at
-    position p * (n - 1) (values 1, 2, 3, 4 give 1.75, 2.5, 3.25 for the
-    quartiles).  Rows with a null value are ignored; ``weight`` (a positive
-    whole count) lets one row stand for several equal values.  With
-    ``midpoint_mean`` a quantile that falls half way is the mean of its two
-    neighbours, the usual definition of an even-count median.
 
-    Returns one row per group with values: the keys, ``n`` and one column per
-    probability (named by ``names``).
-    """
-    keys = list(keys)
-    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
+def _interpolate(picked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str],
+                 midpoint_mean: bool) -> DataFrame:
+    k = len(probs)
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        lo, hi = F.col(f"_r{i}"), F.col(f"_r{i + k}")
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        frac = pos - F.floor(pos)
+        value_at = lo + (hi - lo) * frac
+        if midpoint_mean:
+            value_at = F.when(frac == 0.5, (lo + hi) / 2).otherwise(value_at)
+        out.append(F.when(frac == 0, lo).otherwise(value_at).alias(name))
+    return picked.select(*keys, F.col("_n").cast("long").alias("n"), *out)
+
+
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
     w = F.col(weight) if weight else F.lit(1)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, F.col(value).alias("_v"))
-              .agg(F.sum(w).cast("long").alias("_w")))
+    return (df.where(F.col(value).isNotNull())
+            .groupBy(*keys, F.col(value).alias("_v"))
+            .agg(F.sum(w).cast("long").alias("_w")))
+
+
+def _grouped_quantiles(counts: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("_n", F.sum("_w").over(group))
+              .withColumn("_end", F.sum("_w").over(running))
+              .withColumn("_first", F.col("_end") - F.col("_w")))
+    lows, highs = _rank_columns(probs, F.col("_n"))
+    ranks = lows + highs
+    hit = None
+    for r in ranks:
+        c = (r >= F.col("_first")) & (r < F.col("_end"))
+        hit = c if hit is None else hit | c
+
+    def at_rank(rank):
+        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
+
+    return (ranked.where(hit).groupBy(*keys)
+            .agg(F.max("_n").alias("_n"), *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)]))
+
 
+def _bucketed_quantiles(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int) -> DataFrame:
+    """Quantiles per group that never sort all of a group's values in one task."""
     stats = counts.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"),
                                       F.max("_v").alias("_hi"))
-    # Monotone bucket of a value within its group's range.
     width = (F.col("_hi") - F.col("_lo")) / buckets
     bucket = F.when(F.col("_hi") > F.col("_lo"),
                     F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
                     ).otherwise(F.lit(0)).cast("int")
     bucketed = null_safe_join(counts, stats, keys).withColumn("_b", bucket)
 
-    # The 0-based ranks each quantile reads: below and above its position.
-    positions = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
-    lows = [F.floor(pos) for pos in positions]
-    highs = [F.least(F.ceil(pos), F.col("_n") - 1) for pos in positions]
-    ranks = lows + highs
-
-    # Rows per bucket and where each bucket starts in the group's sorted order.
+    # At most groups x buckets rows: where each bucket starts in its group.
     per_bucket = bucketed.groupBy(*keys, "_b", "_n").agg(F.sum("_w").alias("_bw"))
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = (per_bucket.withColumn("_end", F.sum("_bw").over(running))
               .withColumn("_start", F.col("_end") - F.col("_bw")))
+    lows, highs = _rank_columns(probs, F.col("_n"))
+    ranks = lows + highs
     hit = None
     for r in ranks:
         c = (r >= F.col("_start")) & (r < F.col("_end"))
         hit = c if hit is None else hit | c
     targets = starts.where(hit).select(*keys, "_b", "_start")
 
-    # Sort only the distinct values inside the target buckets.
     inside = null_safe_join(bucketed, targets, keys + ["_b"])
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding,
                                                                           Window.currentRow)
@@ -103,28 +130,83 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     def at_rank(rank):
         return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
 
-    picked = ranked.groupBy(*keys).agg(
-        F.max("_n").alias("_n"),
-        *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)],
-    )
-    k = len(probs)
-    out = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        lo, hi = F.col(f"_r{i}"), F.col(f"_r{i + k}")
-        frac = F.lit(float(p)) * (F.col("_n") - 1) - F.floor(F.lit(float(p)) * (F.col("_n") - 1))
-        value_at = lo + (hi - lo) * frac
-        if midpoint_mean:
-            value_at = F.when(frac == 0.5, (lo + hi) / 2).otherwise(value_at)
-        out.append(F.when(frac == 0, lo).otherwise(value_at).alias(name))
-    return picked.select(*keys, F.col("_n").cast("long").alias("n"), *out)
+    return ranked.groupBy(*keys).agg(F.max("_n").alias("_n"),
+                                     *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)])
+
+
+def _column_quantiles(counts: DataFrame, probs: Sequence[float], buckets: int) -> DataFrame:
+    # One row: the count and range of the column.  Single rows are broadcast.
+    stats = counts.agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / buckets
+    bucket = F.when(F.col("_hi") > F.col("_lo"),
+                    F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
+                    ).otherwise(F.lit(0)).cast("int")
+    bucketed = counts.join(F.broadcast(stats), how="inner").withColumn("_b", bucket)
+
+    # At most ``buckets`` rows: where each bucket starts in sorted order.
+    per_bucket = bucketed.groupBy("_b", "_n").agg(F.sum("_w").alias("_bw"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (per_bucket.withColumn("_end", F.sum("_bw").over(running))
+              .withColumn("_start", F.col("_end") - F.col("_bw")))
+    lows, highs = _rank_columns(probs, F.col("_n"))
+    ranks = lows + highs
+    hit = None
+    for r in ranks:
+        c = (r >= F.col("_start")) & (r < F.col("_end"))
+        hit = c if hit is None else hit | c
+    # At most two buckets per probability.
+    targets = starts.where(hit).select("_b", "_start")
+
+    inside = bucketed.join(F.broadcast(targets), "_b")
+    in_bucket = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (inside.withColumn("_end", F.col("_start") + F.sum("_w").over(in_bucket))
+              .withColumn("_first", F.col("_end") - F.col("_w")))
+
+    def at_rank(rank):
+        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
+
+    return ranked.agg(F.max("_n").alias("_n"), *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)]) \
+        .where(F.col("_n").isNotNull())
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    names: Sequence[str] | None = None, weight: str | None = None,
+                    buckets: int = DEFAULT_BUCKETS, midpoint_mean: bool = False,
+                    by_range: bool = False) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys`` (the whole column when empty).
+
+    Quantile p interpolates linearly between the order statistics at
+    position p * (n - 1) (values 1, 2, 3, 4 give 1.75, 2.5, 3.25 for the
+    quartiles).  Rows with a null value are ignored; ``weight`` (a positive
+    whole count) lets one row stand for several equal values.  With
+    ``midpoint_mean`` a quantile that falls half way is the mean of its two
+    neighbours, the usual definition of an even-count median.
+
+    ``by_range`` makes groups use range buckets too: for few, very large
+    groups (a whole column per group) whose distinct values would not fit
+    one task.
+
+    Returns one row per group with values: the keys, ``n`` and one column per
+    probability (named by ``names``).
+    """
+    keys = list(keys)
+    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
+    counts = _value_counts(df, keys, value, weight)
+    if not keys:
+        picked = _column_quantiles(counts, probs, buckets)
+    elif by_range:
+        picked = _bucketed_quantiles(counts, keys, probs, buckets)
+    else:
+        picked = _grouped_quantiles(counts, keys, probs)
+    return _interpolate(picked, keys, probs, names, midpoint_mean)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS, name: str = "median") -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, name: str = "median", by_range: bool = False) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (all rows when empty).
 
     The middle value, or the mean of the two middle values for an even count.
     Returns the keys, ``n`` (the number of values) and ``name``.
     """
     return exact_quantiles(df, keys, value, [0.5], [name], weight=weight, buckets=buckets,
-                           midpoint_mean=True)
+                           midpoint_mean=True, by_range=by_range)

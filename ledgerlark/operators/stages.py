@@ -21,10 +21,23 @@ from ledgerlark.operators.kpis import Star
 from ledgerlark.operators.numbering import sequential_ids
 from ledgerlark.operators.reconcile import reconcile_revenue
 from ledgerlark.operators.standardize import flag_defects, typed_sales
+from ledgerlark.session import fresh_path
 from ledgerlark.operators.star import calendar_dimension, dim_channel, dim_product, dim_region, fact_sales
 
 
-def clean(raw: DataFrame, materialize: bool = True) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the stored table,
+    not from the raw input), and unlike an RDD checkpoint each later reader
+    scans only the columns it needs.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
     """Raw sale rows -> the 24-column cleaned table.
 
     In order: number rows in input order (Sales_ID), standardize text, type
@@ -32,13 +45,13 @@ def clean(raw: DataFrame, materialize: bool = True) -> DataFrame:
     prices and discounts with medians, and reconcile revenue.
 
     The typed, flagged rows feed six medians and the final projection, so
-    with ``materialize`` they are checkpointed once (to the session's shared
-    checkpoint folder) instead of being recomputed for each.
+    with ``materialize_base`` they are stored once (in the session's shared
+    folder) instead of being recomputed for each.
     """
     numbered = sequential_ids(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS), "Sales_ID")
     base = blank_invalid(flag_defects(typed_sales(numbered)))
-    if materialize:
-        base = base.checkpoint(eager=True)
+    if materialize_base:
+        base = materialize(base, "clean-base")
     repaired = fill_many_with_medians(base, [
         ("Units_Sold", UNITS_KEYS),
         ("MRP", PRICE_KEYS),
