@@ -9,15 +9,13 @@ from pyspark.sql import types as T
 from ledgerlark import sales
 
 # Options that make a CSV round trip keep values as they are: quotes are
-# escaped by doubling, padding is kept, and an empty string is written
-# quoted so it reads back as "" rather than null.
+# escaped by doubling and padding is kept.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -50,9 +48,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read back a CSV written by :func:`write_csv` with a known schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
+             never_null: tuple[str, ...] = ()) -> DataFrame:
+    """Read back a CSV written by :func:`write_csv` with a known schema.
+
+    CSV cannot tell an empty string from a missing value, so text columns
+    that are never null (such as reason lists, empty when no rule fired) are
+    named in ``never_null`` and read back as "" instead of null.
+    """
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in never_null}) if never_null else df
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
