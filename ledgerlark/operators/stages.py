@@ -48,8 +48,10 @@ def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
     with ``materialize_base`` they are stored once (in the session's shared
     folder) instead of being recomputed for each.
     """
-    numbered = sequential_ids(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS), "Sales_ID")
-    base = blank_invalid(flag_defects(typed_sales(numbered)))
+    # Text work runs on the scan's partitions, before any shuffle: after one,
+    # adaptive execution may merge small partitions into a few tasks.
+    typed = blank_invalid(flag_defects(typed_sales(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS))))
+    base = sequential_ids(typed, "Sales_ID")
     if materialize_base:
         base = materialize(base, "clean-base")
     repaired = fill_many_with_medians(base, [

@@ -213,3 +213,32 @@ IMPUTE_DISCOUNT_SQL = _impute_sql(
     {"k1": _R.std_text("Sales_Channel")}, "Discount_Applied",
     f"{_R.num('Discount_Applied')} IS NULL AS Discount_Was_Missing, "
     f"coalesce(NOT ({_R.num('Discount_Applied')} BETWEEN 0 AND 1), false) AS Discount_Was_Invalid")
+
+
+def describe_cleaned_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the recorded and the recomputed revenue after cleaning.
+
+    One row per (revenue, statistic): count, mean, std, min, quartiles, max
+    for Original_Revenue and Calculated_Revenue, to show how far the till's
+    figures drift from prices, units and discounts.
+    """
+    # Stored once: both revenues and all statistics read it.
+    cleaned = stages.materialize(stages.clean(raw_rows(spark, folder)), "cleaned")
+    parts = [quality.describe(cleaned.select(F.col(c).alias("v")), "v")
+             .select(F.lit(c).alias("revenue"), "statistic", "value")
+             for c in ("Original_Revenue", "Calculated_Revenue")]
+    return parts[0].unionByName(parts[1])
+
+
+def revenue_drift_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded minus recomputed revenue per canonical region and order month.
+
+    Rows where either side is missing are left out; ``lines`` counts the
+    compared rows and ``mismatches`` those more than a cent apart.
+    """
+    typed = typed_sales(raw_rows(spark, folder))
+    compared = reconcile_revenue(typed).where(F.col("Revenue_Difference").isNotNull())
+    return (compared.groupBy("Region", F.trunc("Order_Date", "month").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("Revenue_Mismatch")).alias("mismatches"),
+                 F.sum(F.col("Revenue_Difference").cast("decimal(18,2)")).cast("double").alias("drift")))
