@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,8 @@ def fill_with_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataFra
             .drop(gm, om))
 
 
-def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]],
+                           store: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Apply several independent median repairs with shared passes.
 
     ``specs`` lists (value, keys) pairs whose keys are not among the repaired
@@ -74,7 +75,13 @@ def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[st
     finds every group median and one more every overall median, instead of
     a pipeline per repair.  Results equal :func:`fill_with_medians` applied
     to each pair.
+
+    ``store`` (for example a write to the shared folder and read back) is
+    applied to the group-median and overall-median tables: they are small
+    and each is read several times, so storing them once keeps every reader
+    from recomputing them and keeps the final plan short.
     """
+    store = store or (lambda frame, _name: frame)
     width = max(len(keys) for _, keys in specs)
     key_cols = [f"_k{j}" for j in range(width)]
     stacked_rows, complete = [], None
@@ -89,14 +96,14 @@ def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[st
     stacked = df.select(F.explode(F.array(*stacked_rows)).alias("_s")).select("_s.*")
 
     groups = ["_set", *key_cols]
-    medians = exact_median(stacked.where(complete), groups, "_v", name="_gm").drop("n")
+    medians = store(exact_median(stacked.where(complete), groups, "_v", name="_gm").drop("n"), "group-medians")
     step1 = _with_group_median(stacked, medians, groups, "_gm").select(
         "_set", F.coalesce("_v", "_gm").alias("_v"))
     # Few groups (one per repair), each a whole column: range buckets.
     overall = exact_median(step1, ["_set"], "_v", name="_om", by_range=True)
     # One row holding every overall median.
-    overall_row = overall.agg(*[F.max(F.when(F.col("_set") == i, F.col("_om"))).alias(f"_om_{v}")
-                                for i, (v, _) in enumerate(specs)])
+    overall_row = store(overall.agg(*[F.max(F.when(F.col("_set") == i, F.col("_om"))).alias(f"_om_{v}")
+                                      for i, (v, _) in enumerate(specs)]), "overall-medians")
 
     out = df
     for i, (value, keys) in enumerate(specs):

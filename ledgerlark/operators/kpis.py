@@ -32,9 +32,13 @@ class Star:
     channel: DataFrame
     date: DataFrame
 
-    def calendar(self) -> DataFrame:
-        """One row per Date_ID: a day stored twice (midnight and a time) counts once."""
-        return self.date.select("Date_ID", "Year", "Month", "Month_Name", "Quarter", "Day").distinct()
+    def calendar(self, *parts: str) -> DataFrame:
+        """One row per Date_ID with the calendar ``parts`` a query needs.
+
+        A day stored twice (midnight and a time of day) shares its calendar
+        parts, so it counts once; only the named parts are read.
+        """
+        return self.date.select("Date_ID", *parts).distinct()
 
 
 def _revenue() -> Column:
@@ -91,7 +95,7 @@ def region_performance(star: Star) -> DataFrame:
 
 def monthly_trend(star: Star) -> DataFrame:
     """Revenue per month of each year in calendar order; empty months absent."""
-    return (star.fact.join(star.calendar(), "Date_ID")
+    return (star.fact.join(star.calendar("Year", "Month", "Month_Name"), "Date_ID")
             .groupBy("Year", "Month", "Month_Name").agg(_revenue())
             .orderBy("Year", "Month")
             .select("Year", "Month_Name", "revenue"))
@@ -99,7 +103,7 @@ def monthly_trend(star: Star) -> DataFrame:
 
 def month_of_year_revenue(star: Star) -> DataFrame:
     """Revenue per month of the year with all years merged."""
-    return (star.fact.join(star.calendar(), "Date_ID")
+    return (star.fact.join(star.calendar("Month", "Month_Name"), "Date_ID")
             .groupBy("Month_Name", "Month").agg(_revenue())
             .orderBy("Month")
             .select("Month_Name", "Month", "revenue"))
@@ -123,7 +127,7 @@ def filter_options(star: Star) -> DataFrame:
 
 
 def _selected_facts(star: Star, years=None, regions=None, channels=None) -> DataFrame:
-    return (star.fact.join(star.calendar(), "Date_ID").where(selection("Year", years))
+    return (star.fact.join(star.calendar("Year"), "Date_ID").where(selection("Year", years))
             .join(star.region, "Region_ID").where(selection("Region", regions))
             .join(star.channel, "Channel_ID").where(selection("Sales_Channel", channels)))
 
@@ -136,7 +140,7 @@ def filtered_kpis(star: Star, years=None, regions=None, channels=None) -> DataFr
 
 def revenue_by_region(star: Star, years=None) -> DataFrame:
     """Revenue per region for the selected years, largest first."""
-    return (star.fact.join(star.calendar(), "Date_ID").where(selection("Year", years))
+    return (star.fact.join(star.calendar("Year"), "Date_ID").where(selection("Year", years))
             .join(star.region, "Region_ID")
             .groupBy("Region").agg(_revenue())
             .orderBy(F.col("revenue").desc_nulls_first(), F.col("Region").asc_nulls_last()))
@@ -144,7 +148,7 @@ def revenue_by_region(star: Star, years=None) -> DataFrame:
 
 def revenue_by_channel(star: Star, years=None) -> DataFrame:
     """Revenue per sales channel for the selected years, largest first."""
-    return (star.fact.join(star.calendar(), "Date_ID").where(selection("Year", years))
+    return (star.fact.join(star.calendar("Year"), "Date_ID").where(selection("Year", years))
             .join(star.channel, "Channel_ID")
             .groupBy("Sales_Channel").agg(_revenue())
             .orderBy(F.col("revenue").desc_nulls_first(), F.col("Sales_Channel").asc_nulls_last()))
@@ -156,7 +160,7 @@ def channel_share(star: Star, years=None) -> DataFrame:
     The channel totals are a handful of rows, so the grand total is a window
     over that small result, not over the facts.
     """
-    by_channel = (star.fact.join(star.calendar(), "Date_ID").where(selection("Year", years))
+    by_channel = (star.fact.join(star.calendar("Year"), "Date_ID").where(selection("Year", years))
                   .join(star.channel, "Channel_ID")
                   .groupBy("Sales_Channel").agg(money_total("Calculated_Revenue").alias("_rev")))
     total = F.sum("_rev").over(Window.partitionBy())
@@ -167,7 +171,7 @@ def channel_share(star: Star, years=None) -> DataFrame:
 
 def yearly_kpis(star: Star) -> DataFrame:
     """Revenue, profit, order lines and margin for each year."""
-    return (star.fact.join(star.calendar(), "Date_ID")
+    return (star.fact.join(star.calendar("Year"), "Date_ID")
             .groupBy("Year")
             .agg(money_total("Calculated_Revenue").alias("_r"), money_total("Profit").alias("_p"),
                  F.count("Order_ID").alias("orders"))
@@ -183,7 +187,7 @@ def kpi_cube(star: Star) -> DataFrame:
     Any dashboard selection is the sum of its cells, so a dashboard can answer
     from this small table instead of the facts.
     """
-    return (star.fact.join(star.calendar(), "Date_ID")
+    return (star.fact.join(star.calendar("Year"), "Date_ID")
             .join(star.region, "Region_ID").join(star.channel, "Channel_ID")
             .groupBy("Year", "Region", "Sales_Channel")
             .agg(_revenue(), _profit(), F.count("Order_ID").alias("orders")))

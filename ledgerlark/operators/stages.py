@@ -58,7 +58,7 @@ def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
         ("Units_Sold", UNITS_KEYS),
         ("MRP", PRICE_KEYS),
         ("Discount_Applied", DISCOUNT_KEYS),
-    ])
+    ], store=materialize if materialize_base else None)
     reconciled = reconcile_revenue(repaired)
     return reconciled.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE)
 

@@ -32,7 +32,17 @@ def _read(spark: SparkSession, source: str, schema: T.StructType, files_per_batc
     return reader.parquet(source)
 
 
+# Keyed state (one entry per order number) can outgrow executor memory, so
+# streaming aggregations keep it in RocksDB, spilling to local disk and
+# checkpointing to the shared folder.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _run(stream: DataFrame, work: str, name: str) -> None:
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
+        spark.conf.set(STATE_STORE_KEY, STATE_STORE)
     query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", f"{work}/checkpoint")
              .foreachBatch(changelog_writer(f"{work}/changes"))
