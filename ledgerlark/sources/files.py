@@ -32,14 +32,15 @@ RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in sales.RAW_F
 def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Read sale CSV files with a fixed all-text schema and no type inference.
 
-    Each row keeps the file it came from and its position, so later steps can
-    order rows the way the files hold them.
+    Each row keeps the file it came from (``src_file``) and ``_row_order``,
+    which grows with the row's position in its file: the split's start
+    offset, then the row's place in the split.  Ordering by
+    (src_file, _row_order) gives file order however the files are split.
     """
-    df = (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-          .withColumn("src_file", F.col("_metadata.file_path"))
-          .withColumn("_block", F.col("_metadata.file_block_start"))
-          .withColumn("_seq", F.monotonically_increasing_id()))
-    return df
+    return (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+            .withColumn("src_file", F.col("_metadata.file_path"))
+            .withColumn("_row_order", F.struct(F.col("_metadata.file_block_start").alias("block"),
+                                               F.monotonically_increasing_id().alias("seq"))))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -66,3 +67,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Replace the catalog table ``name`` (stored as Parquet in the warehouse folder)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
+def load_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read the catalog table an earlier stage saved."""
+    return spark.table(name)

@@ -27,7 +27,7 @@ LOG_SCHEMA = T.StructType([
 
 def new_version() -> str:
     """A sortable, unique version name."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
