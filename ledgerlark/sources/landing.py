@@ -4,7 +4,8 @@ Landing files arrive as physical lines (src_file, line_no, line).  Line 1 of
 each file is its header.  Parsing stays in built-in expressions: a cached
 regular expression cuts a line into fields, higher-order functions unquote
 them, and each data line finds its file's header through a join on src_file
-(not a window, so one huge file does not end up in one task).
+(not a window, so one huge file does not end up in one task); the header
+table, one row per file, is broadcast after a check of its size.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.functions.text import WHITESPACE_CHARS
+from ledgerlark.operators.joins import bounded_broadcast
 
 # One field after its separator: a quoted run (with "" as an escaped quote)
 # or text up to the next comma.  Lines are matched with a comma put in front,
@@ -73,9 +75,15 @@ def header_map(lines: DataFrame, expected=sales.RAW_FIELDS) -> DataFrame:
         .alias("expected"))
 
 
+# Files whose headers are broadcast to the line parser; with more files the
+# join falls back to a shuffle, which adaptive execution splits when one file
+# holds most lines.
+MAX_BROADCAST_HEADERS = 1_000_000
+
+
 def _data_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
     data = with_parsed(lines.where(F.col("line_no") != 1)).where(F.col("_clean") != "")
-    return data.join(header_table, "src_file")
+    return data.join(bounded_broadcast(header_table, MAX_BROADCAST_HEADERS), "src_file")
 
 
 def parse_lines(lines: DataFrame, header_table: DataFrame | None = None,
