@@ -7,6 +7,7 @@ write the results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -97,16 +98,20 @@ class ModelTables:
                     channel=self.channel, date=self.date)
 
 
-def model(validated: DataFrame) -> ModelTables:
+def model(validated: DataFrame, store: Callable[[DataFrame, str], DataFrame] | None = None) -> ModelTables:
     """Valid rows only -> product, region, channel and date dimensions and facts.
 
     Dimension keys follow the first Sales_ID of each value.  Pass
     materialized valid rows (a written table): five tables read them.
+    ``store`` (a write and read back) is applied to each dimension before the
+    fact lookups use it, so the valid rows are scanned once per dimension
+    and the lookups see stored, sized tables the planner can broadcast.
     """
+    store = store or (lambda frame, _name: frame)
     valid = validated.where(F.col("Record_Status") == sales.VALID)
-    products = dim_product(valid)
-    regions = dim_region(valid)
-    channels = dim_channel(valid)
-    dates = calendar_dimension(valid)
+    products = store(dim_product(valid), "dim_product")
+    regions = store(dim_region(valid), "dim_region")
+    channels = store(dim_channel(valid), "dim_channel")
+    dates = store(calendar_dimension(valid), "dim_date")
     facts = fact_sales(valid, products, regions, channels, dates)
     return ModelTables(product=products, region=regions, channel=channels, date=dates, fact=facts)

@@ -16,7 +16,7 @@ from ledgerlark import sales
 from ledgerlark.operators import quality, stages
 from ledgerlark.session import fresh_path
 from ledgerlark.sources.files import write_csv
-from ledgerlark.sources.publish import publish_tables, read_published
+from ledgerlark.sources.publish import commit_version, new_version, read_published, write_version_table
 from ledgerlark.plans.cleaning import raw_rows
 
 
@@ -39,11 +39,18 @@ def run_etl(spark: SparkSession, raw: DataFrame, out_path: str) -> str:
     validated = spark.read.parquet(validated_path)
     write_csv(quality.validation_report(validated), f"{out_path}/reports/validation")
 
-    star = stages.model(validated.where(F.col("Record_Status") == sales.VALID))
-    return publish_tables(spark, {
-        "dim_product": star.product, "dim_region": star.region, "dim_channel": star.channel,
-        "dim_date": star.date, "fact_sales": star.fact,
-    }, f"{out_path}/warehouse")
+    # Dimensions are written into the new version first and the facts look
+    # them up from there; the version is committed after the last table.
+    warehouse, version = f"{out_path}/warehouse", new_version()
+
+    def store(df, name):
+        return write_version_table(spark, df, warehouse, version, name)
+
+    star = stages.model(validated.where(F.col("Record_Status") == sales.VALID), store=store)
+    store(star.fact, "fact_sales")
+    commit_version(spark, warehouse, version,
+                   ["dim_product", "dim_region", "dim_channel", "dim_date", "fact_sales"])
+    return version
 
 
 def run_sales_etl(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

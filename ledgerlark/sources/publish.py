@@ -30,15 +30,32 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def version_path(root: str, version: str, name: str) -> str:
+    """Where table ``name`` of ``version`` lives."""
+    return f"{root}/v={version}/{name}"
+
+
+def write_version_table(spark: SparkSession, df: DataFrame, root: str, version: str, name: str) -> DataFrame:
+    """Write one table of an uncommitted version and read it back."""
+    path = version_path(root, version, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def commit_version(spark: SparkSession, root: str, version: str, names: list[str]) -> None:
+    """Make ``version`` the current one: readers switch to all its tables at once."""
+    entry = spark.createDataFrame(
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(names))], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    version: str | None = None) -> str:
     """Write ``tables`` as version ``version`` under ``root`` and commit it last."""
     version = version or new_version()
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/v={version}/{name}")
-    entry = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
+        write_version_table(spark, df, root, version, name)
+    commit_version(spark, root, version, list(tables))
     return version
 
 
