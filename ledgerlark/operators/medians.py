@@ -7,15 +7,13 @@ third of all rows.  Both strategies here first count rows per distinct
 (group, value) - a partial aggregation, so a hot group is combined on the
 map side and spread by value - and then only ever sort distinct values:
 
-* per group, one running-sum window over the distinct values of each group
-  finds the values at the needed ranks.  A task holds one group's distinct
-  values, which the value domain bounds (units, prices in cents, discount
-  rates), not its row count;
-* over a whole column, where one window would hold every distinct value in a
-  single task, the value range is cut into equal-width buckets, a running
-  sum over the bucket counts (at most ``buckets`` rows) finds the buckets
-  holding the needed ranks, and only the values inside those buckets are
-  sorted.
+* by range (the default): each group's value range is cut into equal-width
+  buckets, a running sum over the bucket counts (at most ``buckets`` rows
+  per group) finds the buckets holding the needed ranks, and only the
+  values inside those buckets are sorted.  A best-selling product's many
+  distinct prices are spread over its buckets' tasks;
+* by value (``by_range=False``): one running-sum window over each group's
+  distinct values - fewer stages, for small value domains.
 
 Both are exact: buckets only decide where to look.
 """
@@ -172,7 +170,7 @@ def _column_quantiles(counts: DataFrame, probs: Sequence[float], buckets: int) -
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, weight: str | None = None,
                     buckets: int = DEFAULT_BUCKETS, midpoint_mean: bool = False,
-                    by_range: bool = False) -> DataFrame:
+                    by_range: bool = True) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (the whole column when empty).
 
     Quantile p interpolates linearly between the order statistics at
@@ -182,9 +180,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     ``midpoint_mean`` a quantile that falls half way is the mean of its two
     neighbours, the usual definition of an even-count median.
 
-    ``by_range`` makes groups use range buckets too: for few, very large
-    groups (a whole column per group) whose distinct values would not fit
-    one task.
+    With ``by_range`` (the default) each group's value range is cut into
+    buckets, so no task sorts more than one bucket of a group's distinct
+    values, however hot the group.  ``by_range=False`` sorts each group's
+    distinct values in one window task: fewer stages, for value domains known
+    to be small (whole units, discount rates in cents).
 
     Returns one row per group with values: the keys, ``n`` and one column per
     probability (named by ``names``).
@@ -202,7 +202,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS, name: str = "median", by_range: bool = False) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, name: str = "median", by_range: bool = True) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (all rows when empty).
 
     The middle value, or the mean of the two middle values for an even count.

@@ -28,10 +28,10 @@ def expected_medians(rows):
     return out
 
 
-def test_grouped_medians_are_exact(spark):
+def test_grouped_medians_by_value_are_exact(spark):
     rows = rows_with_hot_group()
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v").collect()}
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", by_range=False).collect()}
     assert got == expected_medians(rows)
 
 
