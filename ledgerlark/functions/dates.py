@@ -71,3 +71,8 @@ def drop_date(path: Column | str) -> Column:
     p = _col(path)
     part = [F.regexp_extract(p, _DROP_PATH, i).cast("int") for i in (1, 2, 3)]
     return F.when(p.rlike(_DROP_PATH), _real_date(*part))
+
+
+def coerce_timestamp(c: Column | str) -> Column:
+    """Stored ISO text back to a zone-less timestamp; junk gives null."""
+    return _col(c).try_cast("timestamp_ntz")

@@ -29,6 +29,12 @@ def labelled_counts(df: DataFrame, metrics: Sequence[tuple[str, Column]],
     return stacked.select(f"_m.{label}", f"_m.{value}")
 
 
+def table_shape(df: DataFrame, ignore: Sequence[str] = ("src_file", "line_no")) -> DataFrame:
+    """One row: the number of rows and of data columns (lineage columns left out)."""
+    columns = len([c for c in df.columns if c not in ignore])
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(columns).cast("long").alias("columns"))
+
+
 def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 

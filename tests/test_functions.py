@@ -92,3 +92,8 @@ def test_margin_rounds_half_away_from_zero_and_guards_zero(spark):
 @pytest.mark.parametrize("value,expected", [(0.005, 0.01), (1.125, 1.13), (-2.675, -2.68)])
 def test_cents_take_the_shown_decimal_half_up(spark, value, expected):
     assert float(spark.range(1).select(money.cents(F.lit(value))).first()[0]) == expected
+
+
+def test_stored_iso_text_becomes_a_timestamp(spark):
+    got = one_col(spark, ["2024-01-03 00:00:00", "2024-01-03", "junk"], dates.coerce_timestamp)
+    assert got == [dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 3), None]

@@ -10,7 +10,7 @@ from ledgerlark.operators.duplicates import duplicate_counts, flag_duplicate_key
 from ledgerlark.operators.impute import fill_many_with_medians, fill_with_medians
 from ledgerlark.operators.kpis import Star, filtered_kpis, top_products
 from ledgerlark.operators.numbering import first_appearance_ids, sequential_ids
-from ledgerlark.operators.quality import audit_report, describe
+from ledgerlark.operators.quality import audit_report, describe, table_shape
 from ledgerlark.operators.rules import rejection_reason
 from ledgerlark.sources.files import read_csv, write_csv
 from tests.helpers import raw_frame, raw_row
@@ -186,3 +186,8 @@ def test_audit_counts_on_odd_rows(spark, data_root):
     got = {r["Check"]: r["Count"] for r in audit_report(raw).collect()}
     assert got["Total Rows"] == raw.count() and got["Total Columns"] == 13
     assert len(got) == 16
+
+
+def test_table_shape_leaves_lineage_out(spark):
+    df = raw_frame(spark, [raw_row(line_no=2), raw_row(line_no=3)])
+    assert tuple(table_shape(df).first()) == (2, 13)
