@@ -77,13 +77,13 @@ def apply_rules(df: DataFrame) -> DataFrame:
 
 
 def write_by_status(df: DataFrame, path: str, status: str = "Record_Status") -> None:
-    """Write the rows as one table partitioned by status.
+    """Write the rows as one new table partitioned by status.
 
     The valid, warning and rejected sets are disjoint folders of one dataset
     (``Record_Status=Valid`` and so on); a reader that filters on the status
     reads only its folder.
     """
-    df.write.mode("overwrite").partitionBy(status).parquet(path)
+    df.write.mode("errorifexists").partitionBy(status).parquet(path)
 
 
 def read_status(spark, path: str, status: str) -> DataFrame:

@@ -23,6 +23,8 @@ from ledgerlark.plans.cleaning import raw_rows
 def run_etl(spark: SparkSession, raw: DataFrame, out_path: str) -> str:
     """Run every stage on ``raw`` and write its outputs under ``out_path``.
 
+    ``out_path`` must be a new folder: a run never overwrites earlier output.
+
     Layout: ``reports/{audit,cleaning,validation}`` (CSV), ``stage/cleaned``,
     ``stage/validated/Record_Status=...`` (Parquet) and ``warehouse`` (the
     published star).  Returns the published warehouse version.
@@ -30,12 +32,12 @@ def run_etl(spark: SparkSession, raw: DataFrame, out_path: str) -> str:
     write_csv(quality.audit_report(raw), f"{out_path}/reports/audit")
 
     cleaned_path = f"{out_path}/stage/cleaned"
-    stages.clean(raw).write.mode("overwrite").parquet(cleaned_path)
+    stages.clean(raw).write.mode("errorifexists").parquet(cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
     write_csv(quality.cleaning_report(cleaned), f"{out_path}/reports/cleaning")
 
     validated_path = f"{out_path}/stage/validated"
-    stages.validate(cleaned).write.mode("overwrite").partitionBy("Record_Status").parquet(validated_path)
+    stages.validate(cleaned).write.mode("errorifexists").partitionBy("Record_Status").parquet(validated_path)
     validated = spark.read.parquet(validated_path)
     write_csv(quality.validation_report(validated), f"{out_path}/reports/validation")
 

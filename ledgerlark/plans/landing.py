@@ -26,7 +26,7 @@ def landing_quarantine(spark: SparkSession, folder: str, out_path: str | None =
     """Lines that cannot be parsed into the sale fields, written to the bad-row store."""
     out_path = out_path or fresh_path(spark, "quarantine")
     _, bad = landing.parse_lines(landing_lines(spark, folder))
-    bad.write.mode("overwrite").parquet(out_path)
+    bad.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlark.operators import integrity, kpis
 from ledgerlark.session import fresh_path
-from ledgerlark.sources.files import read_csv, write_csv
-from ledgerlark.sources.publish import publish_tables, read_published
+from ledgerlark.sources.files import read_csv
+from ledgerlark.sources.publish import publish_reports, publish_tables, read_published, version_path
 from ledgerlark.sources.tables import WAREHOUSE_TABLES, read_star, read_table
 
 # The dashboard's default selection: the years, regions and channels the
@@ -26,9 +26,10 @@ DEFAULT_CHART_YEARS = (2024,)
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str, schema: str, out_path: str | None) -> DataFrame:
-    path = out_path or fresh_path(spark, name)
-    write_csv(df, path)
-    return read_csv(spark, path, schema)
+    """Publish ``df`` as a new version of CSV report ``name`` and read it back."""
+    root = out_path or fresh_path(spark, name)
+    version = publish_reports(spark, {name: df}, root)
+    return read_csv(spark, version_path(root, version, name), schema)
 
 
 def total_revenue(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -147,7 +148,7 @@ REPORT_SCHEMAS = {
 
 
 def kpi_report_batch(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Write the six KPI reports and a preview as CSV files.
+    """Publish the six KPI reports and a preview as one new version of CSV files.
 
     Returns one row per written report with its row count, read back from
     the files.
@@ -163,10 +164,10 @@ def kpi_report_batch(spark: SparkSession, folder: str, out_path: str | None = No
         "monthly_trend": kpis.monthly_trend(star),
         "preview": kpis.preview(star.fact),
     }
+    version = publish_reports(spark, results, out_path)
     summary = None
-    for name, df in results.items():
-        write_csv(df, f"{out_path}/{name}")
-        back = (read_csv(spark, f"{out_path}/{name}", REPORT_SCHEMAS[name])
+    for name in results:
+        back = (read_csv(spark, version_path(out_path, version, name), REPORT_SCHEMAS[name])
                 .agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
         summary = back if summary is None else summary.unionByName(back)
     return summary

@@ -44,9 +44,13 @@ def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SC
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrite a CSV folder with a header; reports go to one file."""
+    """Write a new CSV folder with a header; reports go to one file.
+
+    The folder must not exist: nothing is overwritten.  To replace a report
+    that readers use, publish it as a new version (``sources.publish``).
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -62,16 +66,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet stage table."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet stage table (the folder must not exist)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Replace the catalog table ``name`` (stored as Parquet in the warehouse folder)."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Create the catalog table ``name`` (Parquet in the warehouse folder).
+
+    The table must not exist yet; a run names its own stage tables.
+    """
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

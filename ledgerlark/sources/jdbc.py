@@ -25,11 +25,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
-               batch_size: int = 10_000, num_partitions: int | None = None) -> None:
-    """Replace ``table`` (schema-qualified names allowed) with the rows of ``df``.
+               batch_size: int = 10_000, num_partitions: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``table`` (schema-qualified names allowed).
 
+    By default the table must be new; ``mode="append"`` adds rows.
     ``num_partitions`` caps the number of concurrent connections.
     """
     out = df.coalesce(num_partitions) if num_partitions else df
-    (out.write.mode("overwrite").option("batchsize", batch_size)
+    (out.write.mode(mode).option("batchsize", batch_size)
      .jdbc(url, table, properties=properties))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlark.sources.files import write_csv
 from ledgerlark.sources.jdbc import write_jdbc
 
 LOG = "_versions"
@@ -59,6 +60,20 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return version
 
 
+def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str,
+                    version: str | None = None) -> str:
+    """Publish CSV reports (one file each, with a header) as one new version.
+
+    A later publication under the same root replaces them for readers of
+    the newest version, while the files of earlier runs stay untouched.
+    """
+    version = version or new_version()
+    for name, df in reports.items():
+        write_csv(df, version_path(root, version, name))
+    commit_version(spark, root, version, list(reports))
+    return version
+
+
 def versions(spark: SparkSession, root: str) -> DataFrame:
     """The committed versions, newest first."""
     return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}").orderBy(F.col("version").desc())
@@ -79,16 +94,17 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
 
 def publish_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str, schema: str,
                  properties: dict[str, str], version: str | None = None) -> str:
-    """Publish to a database: versioned tables first, the pointer table last.
+    """Publish to a database: new versioned tables first, the version log last.
 
-    Tables are written as ``<schema>.<name>_<version>``; the one-row
-    ``<schema>.star_current`` table then names the version readers should
-    use (views over it keep reader SQL unchanged).
+    Tables are written as new ``<schema>.<name>_<version>`` tables; one row
+    is then appended to ``<schema>.star_versions`` naming the version.
+    Readers use the newest logged version (views over the log keep reader
+    SQL unchanged); no existing table is dropped or overwritten.
     """
     version = version or new_version()
     suffix = version.replace("-", "_").lower()
     for name, df in tables.items():
         write_jdbc(df, url, f"{schema}.{name}_{suffix}", properties)
-    pointer = spark.createDataFrame([(version, suffix)], "version string, table_suffix string")
-    write_jdbc(pointer, url, f"{schema}.star_current", properties)
+    entry = spark.createDataFrame([(version, suffix)], "version string, table_suffix string")
+    write_jdbc(entry, url, f"{schema}.star_versions", properties, mode="append")
     return version

@@ -1,25 +1,37 @@
 """Exactly-once result tables for streaming jobs.
 
-A micro-batch writes its output under ``batch_id=<n>`` with overwrite, so a
-batch replayed after a restart replaces its own earlier attempt instead of
-adding to it.  Aggregations run in update mode and write only the keys a
-batch changed; the current result is the newest row of each key.
+A micro-batch writes its output into a new folder
+``batch_id=<n>/attempt=<id>``; nothing is overwritten or deleted.  A batch
+replayed after a restart writes a second attempt with the same rows (the
+checkpoint replays the same input files), and readers keep one attempt per
+batch, so no row counts twice.  Aggregations run in update mode and write
+only the keys a batch changed; the current result is the newest row of each
+key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows idempotently."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    """Write one attempt of a micro-batch's rows into a new folder."""
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+
+
+def one_attempt_per_batch(log: DataFrame) -> DataFrame:
+    """Keep the rows of a single attempt of every batch (attempts are equal)."""
+    chosen = log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return log.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -29,9 +41,18 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written so far, with their batch_id."""
-    return spark.read.parquet(path)
+def read_changelog(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows written so far, one attempt per batch, with their batch_id."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [
+            T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]))
+    return one_attempt_per_batch(reader.parquet(path))
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows one batch wrote (one attempt), without batch columns."""
+    return read_changelog(spark, path, schema).where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

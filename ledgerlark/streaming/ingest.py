@@ -10,6 +10,10 @@ replayed after a restart overwrites its first attempt:
 * data lines whose header has not arrived yet wait in
   ``pending/batch_id=<n>`` and are retried by the next batch.
 
+Each write goes to a new attempt folder inside its batch folder and readers
+keep one attempt per batch (see ``changelog``), so a replayed batch adds no
+rows and nothing is overwritten.
+
 The stream's checkpoint records which files each batch took, so no file is
 lost or read twice.
 """
@@ -21,7 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.sources import landing
-from ledgerlark.streaming.changelog import BATCH, run_until_caught_up, write_batch
+from ledgerlark.streaming.changelog import BATCH, read_batch, read_changelog, run_until_caught_up, write_batch
+
+HEADER_SCHEMA = T.StructType([
+    T.StructField("src_file", T.StringType()),
+    T.StructField("_header", T.ArrayType(T.StringType())),
+])
 
 LINE_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
@@ -34,7 +43,8 @@ def _process(spark: SparkSession, work: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         header_lines = batch.where(F.col("line_no") == 1)
         write_batch(landing.headers(header_lines), f"{work}/headers", batch_id)
-        known = spark.read.parquet(f"{work}/headers").where(F.col(BATCH) <= batch_id).drop(BATCH)
+        known = (read_changelog(spark, f"{work}/headers", HEADER_SCHEMA)
+                 .where(F.col(BATCH) <= batch_id).drop(BATCH))
 
         waiting = _latest_pending(spark, work, batch_id)
         lines = batch.where(F.col("line_no") != 1).unionByName(waiting)
@@ -52,7 +62,7 @@ def _latest_pending(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
     """Lines still waiting for their header after the previous batch."""
     if batch_id == 0:
         return spark.createDataFrame([], LINE_SCHEMA)
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{work}/pending/{BATCH}={batch_id - 1}")
+    return read_batch(spark, f"{work}/pending", batch_id - 1, LINE_SCHEMA)
 
 
 def ingest_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,4 +79,4 @@ def ingest_stream(spark: SparkSession, source: str, work: str, files_per_batch:
              .trigger(availableNow=True)
              .start())
     run_until_caught_up(query)
-    return spark.read.parquet(f"{work}/raw_sale_rows").drop(BATCH)
+    return read_changelog(spark, f"{work}/raw_sale_rows").drop(BATCH)

@@ -1,11 +1,14 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.operators.standardize import normalize_headers
 from ledgerlark.sources.files import load_table, read_sales_csv, save_table, write_parquet
-from ledgerlark.sources.publish import current_version, publish_tables, read_published, versions
+from ledgerlark.sources.publish import (current_version, publish_reports, publish_tables, read_published,
+                                        version_path, versions)
 
 
 def test_sales_csv_reads_text_in_file_order(spark, scratch_dir):
@@ -55,8 +58,17 @@ def test_publishing_keeps_versions_whole(spark, scratch_dir):
     assert versions(spark, root).count() == 2
 
 
-def test_parquet_stage_overwrite_replaces(spark, scratch_dir):
+def test_stage_writes_never_overwrite(spark, scratch_dir):
     path = f"{scratch_dir}/stage"
     write_parquet(spark.range(4), path)
-    write_parquet(spark.range(2), path)
-    assert spark.read.parquet(path).count() == 2
+    with pytest.raises(Exception):
+        write_parquet(spark.range(2), path)
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_republished_report_replaces_for_readers(spark, scratch_dir):
+    root = f"{scratch_dir}/reports"
+    publish_reports(spark, {"r": spark.range(2)}, root)
+    publish_reports(spark, {"r": spark.range(5)}, root)
+    back = spark.read.option("header", True).csv(version_path(root, current_version(spark, root), "r"))
+    assert back.count() == 5 and versions(spark, root).count() == 2

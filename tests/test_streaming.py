@@ -9,6 +9,7 @@ from ledgerlark.functions.numbers import order_key
 from ledgerlark.operators.quality import audit_report
 from ledgerlark.sources import landing
 from ledgerlark.streaming import ingest, monitors
+from ledgerlark.streaming.changelog import read_changelog, write_batch
 
 
 def split_into_files(table_path, out_dir, key, parts, start=0):
@@ -72,3 +73,12 @@ def test_stream_ingest_waits_for_headers_and_matches_batch(spark, small_dir, scr
     # A rerun without new files adds nothing.
     again = ingest.ingest_stream(spark, src, work, files_per_batch=1)
     assert again.count() == streamed.count()
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    path = f"{scratch_dir}/log"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    write_batch(rows, path, 0)
+    write_batch(rows, path, 0)
+    write_batch(rows.limit(1), path, 1)
+    assert read_changelog(spark, path).count() == 3
