@@ -1,8 +1,7 @@
 """Continuous ingest of landing lines into the raw stage table, exactly once.
 
 Every micro-batch (files in any order and grouping) is handled by one
-``foreachBatch`` call that writes only under its own batch id, so a batch
-replayed after a restart overwrites its first attempt:
+``foreachBatch`` call that writes only under its own batch id:
 
 * header lines go to ``headers/batch_id=<n>``;
 * data lines whose file header is known (from this or an earlier batch) are
