@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlark import sales
 from ledgerlark.functions.numbers import parse_number
 from ledgerlark.functions.text import standard_text
-from ledgerlark.operators import impute, quality, rules, stages
+from ledgerlark.operators import impute, kpis, quality, rules, stages
 from ledgerlark.operators.reconcile import reconcile_revenue
 from ledgerlark.operators.standardize import coerce_measures as coerce
 from ledgerlark.operators.standardize import flag_defects as flags
@@ -242,3 +242,8 @@ def revenue_drift_by_region(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("Revenue_Mismatch")).alias("mismatches"),
                  F.sum(F.col("Revenue_Difference").cast("decimal(18,2)")).cast("double").alias("drift")))
+
+
+def cleaned_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten cleaned rows by Sales_ID: the quick look after a cleaning run."""
+    return kpis.preview(stages.clean(raw_rows(spark, folder)).select(*sales.CLEANED_COLUMNS))

@@ -13,6 +13,7 @@ from ledgerlark.operators.numbering import first_appearance_ids, sequential_ids
 from ledgerlark.operators.quality import audit_report, describe, table_shape
 from ledgerlark.operators.rules import rejection_reason
 from ledgerlark.sources.files import read_csv, write_csv
+from ledgerlark.plans.cleaning import cleaned_preview
 from tests.helpers import raw_frame, raw_row
 
 
@@ -191,3 +192,9 @@ def test_audit_counts_on_odd_rows(spark, data_root):
 def test_table_shape_leaves_lineage_out(spark):
     df = raw_frame(spark, [raw_row(line_no=2), raw_row(line_no=3)])
     assert tuple(table_shape(df).first()) == (2, 13)
+
+
+def test_cleaned_preview_is_the_first_ten_rows(spark, small_dir):
+    rows = cleaned_preview(spark, small_dir).collect()
+    assert [r["Sales_ID"] for r in rows] == list(range(1, 11))
+    assert len(rows[0]) == len(sales.CLEANED_COLUMNS)
