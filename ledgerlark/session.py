@@ -36,14 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session has none (a local run or
-    a test) is a fresh local folder created and registered.
+    every executor can reach; a cluster session without one is refused.  Only
+    a local session without one (a local run or a test) gets a fresh local
+    folder, registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="ledgerlark-")
     spark.sparkContext.setCheckpointDir(local)
     return local
