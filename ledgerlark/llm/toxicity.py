@@ -20,14 +20,16 @@ from ledgerlark.llm.common import stored, text_pieces
 
 ORDER = 5
 DISCOUNT = 0.75
+#: Standard errors by which a toxic count must differ from the shared expectation.
+EVIDENCE = 3.0
 #: Slots of the table that holds the class comparison; n-grams that meet in a slot pool their evidence.
 SLOTS = 1 << 22
 PIECE = 1_000_000
+#: Enough bits to number the texts of a piece.
+OWNER_BITS = 22
 #: Bins of the calibration curve and the range of mean log-likelihood ratios they cover.
 BINS, REACH = 4096, 2.0
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-#: Marks a context's own entry among those of n-grams.
-CONTEXT = 1 << 40
 
 
 def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +58,15 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
-    """``gram, ordinary, toxic``: n-gram counts of both classes over all of ``labelled`` (text, toxic)."""
+    """``gram, ordinary, toxic``: in how many texts of each class of ``labelled`` (text, toxic) an n-gram occurs."""
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             toxic = batch["toxic"].to_numpy()
             for rows, pieces in text_pieces(list(batch["text"]), PIECE):
                 grams, owner = letter_grams(pieces)
-                found, count = np.unique(grams << 1 | toxic[rows][owner], return_counts=True)
+                once = np.unique(grams << OWNER_BITS | owner)
+                classes = toxic[rows][once & (1 << OWNER_BITS) - 1]
+                found, count = np.unique(once >> OWNER_BITS << 1 | classes, return_counts=True)
                 yield pd.DataFrame({"gram": found >> 1, "ordinary": np.where(found & 1, 0, count),
                                     "toxic": np.where(found & 1, count, 0)})
 
@@ -96,37 +100,35 @@ def _shared_backoff(grams: DataFrame) -> DataFrame:
 
 
 def class_ratios(grams: DataFrame) -> DataFrame:
-    """``key, ratio, n``: log(toxic / ordinary) for every n-gram seen, and for unseen letters after a context.
+    """``key, ratio, n``: log(toxic / ordinary) probability of the last letter of every n-gram seen.
 
-    The ratio of an unseen n-gram depends on its context alone, because both
-    classes back off to the same shared probability.
+    Each class backs off to the estimate from both classes' counts, and that to
+    the shared continuation counts.  Where the toxic count is no clear evidence
+    against the shared estimate, both classes use that, and the ratio is 0.
     """
     seen = grams.withColumn("context", F.shiftright("gram", 8)).withColumn("lower", _low("gram", ORDER - 1))
-    contexts = seen.groupBy("context").agg(*[
-        expression for side in ("ordinary", "toxic")
-        for expression in (F.sum(side).alias(f"{side}_total"),
-                           F.count(F.when(F.col(side) > 0, 1)).alias(f"{side}_kinds"))])
-    contexts = stored(contexts, "letter-contexts")
-
-    def backoff(side: str) -> Column:
-        weight = DISCOUNT * F.col(f"{side}_kinds") / F.col(f"{side}_total")
-        return F.when(F.col(f"{side}_total") > 0, weight).otherwise(1.0)
-
-    def chance(side: str) -> Column:
-        own = F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{side}_total"), F.lit(1))
-        return own + backoff(side) * F.col("shared")
-
-    full = seen.join(contexts, "context").join(_shared_backoff(grams), "lower").select(
-        F.col("gram").alias("key"), F.log(chance("toxic") / chance("ordinary")).alias("ratio"),
-        (F.col("ordinary") + F.col("toxic")).alias("n"))
-    alone = contexts.select(
-        F.col("context").bitwiseOR(CONTEXT).alias("key"), F.log(backoff("toxic") / backoff("ordinary")).alias("ratio"),
-        (F.col("ordinary_total") + F.col("toxic_total")).alias("n"))
-    return full.union(alone)
+    seen = seen.withColumn("both", F.col("ordinary") + F.col("toxic"))
+    sides = ("ordinary", "toxic", "both")
+    contexts = seen.groupBy("context").agg(
+        *[F.sum(side).alias(f"{side}_total") for side in sides],
+        *[F.sum(F.least(F.col(side), F.lit(DISCOUNT))).alias(f"{side}_freed") for side in sides])
+
+    def chance(side: str, backoff: Column) -> Column:
+        own = F.greatest(F.col(side) - DISCOUNT, F.lit(0.0))
+        share = (own + F.col(f"{side}_freed") * backoff) / F.col(f"{side}_total")
+        return F.when(F.col(f"{side}_total") > 0, share).otherwise(backoff)
+
+    pooled = seen.join(contexts, "context").join(_shared_backoff(grams), "lower").withColumn(
+        "pooled", chance("both", F.col("shared")))
+    ratio = F.log(chance("toxic", F.col("pooled")) / chance("ordinary", F.col("pooled")))
+    expected = F.col("toxic_total") * F.col("pooled")
+    differs = F.abs(F.col("toxic") - expected) > EVIDENCE * F.sqrt(expected + 0.5)
+    return pooled.select(F.col("gram").alias("key"), F.when(differs, ratio).otherwise(0.0).alias("ratio"),
+                         F.col("both").alias("n"))
 
 
 def _slot_table(ratios: DataFrame) -> np.ndarray:
-    """The ratios in ``SLOTS`` slots, whatever their number; empty slots are NaN."""
+    """The ratios in ``SLOTS`` slots, whatever their number; n-grams never seen count 0."""
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"slot": _slots(batch["key"].to_numpy()), "sum": batch["ratio"] * batch["n"],
@@ -134,7 +136,7 @@ def _slot_table(ratios: DataFrame) -> np.ndarray:
 
     slots = (ratios.mapInPandas(each, "slot long, sum double, n long").groupBy("slot")
              .agg((F.sum("sum") / F.sum("n")).cast("float").alias("ratio")).toArrow())
-    table = np.full(SLOTS, np.nan, np.float32)
+    table = np.zeros(SLOTS, np.float32)
     table[slots["slot"].to_numpy()] = slots["ratio"].to_numpy()
     return table
 
@@ -151,11 +153,8 @@ class ToxicityModel:
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
         for rows, pieces in text_pieces(texts, PIECE // 2):
             grams, owner = letter_grams(pieces)
-            value = self.ratios[_slots(grams)]
-            unseen = np.isnan(value)
-            value[unseen] = self.ratios[_slots(grams[unseen] >> 8 | CONTEXT)]
             text = np.array(rows)
-            np.add.at(total, text, np.bincount(owner, np.nan_to_num(value), len(pieces)))
+            np.add.at(total, text, np.bincount(owner, np.take(self.ratios, _slots(grams)), len(pieces)))
             np.add.at(count, text, np.bincount(owner, minlength=len(pieces)))
         return total / np.maximum(count, 1)
 
