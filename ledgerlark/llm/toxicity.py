@@ -197,7 +197,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_
     marks = (labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("doc_id"))
              .agg(F.max(label).cast("int").alias("toxic")))
     known = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropna()
-                   .join(marks, "doc_id"), "toxicity-labelled")
+                   .join(marks.hint("merge"), "doc_id"), "toxicity-labelled")
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     grams = stored(count_grams(known.filter(~calibrates).select("text", "toxic")), "letter-counts")
     model = ToxicityModel(_slot_table(class_ratios(grams)), np.zeros(BINS))
