@@ -36,11 +36,26 @@ def money_sum(c: Column | str) -> Column:
     return money_total(c).cast("double")
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of values taken at two decimals; values too large for that are added as doubles."""
+    value = _col(c)
+    small = F.abs(value) < 1e15
+    exact = F.sum(F.when(small, value).cast(CENTS)).cast("double")
+    rest = F.sum(F.when(~small, value))
+    return F.coalesce(exact + rest, exact, rest)
+
+
 def margin_pct(profit: Column | str, revenue: Column | str) -> Column:
     """profit * 100 / revenue to two decimals, halves away from zero.
 
-    Takes the exact decimal totals; null when revenue is zero or null
-    instead of a division error.
+    Takes totals in cents' precision and rounds once, by whole-number division;
+    null when revenue is zero or null.
     """
-    ratio = F.try_divide(_col(profit) * 100, _col(revenue))
-    return F.round(ratio, 2).cast("double")
+    whole = "decimal(38,0)"
+    parts = (F.abs(_col(profit)) * 1_000_000).cast(whole)
+    revenue_cents = (_col(revenue) * 100).cast(whole)
+    size = F.when(revenue_cents != 0, F.abs(revenue_cents))
+    rest = parts % size
+    hundredths = (parts - rest).cast("double") / size.cast("double")
+    rounded = F.round(hundredths) + F.when(rest * 2 >= size, 1).otherwise(0)
+    return F.when(_col(profit) * F.sign(_col(revenue)) < 0, -rounded).otherwise(rounded) / 100

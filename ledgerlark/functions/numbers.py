@@ -20,14 +20,29 @@ def number_text(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Parse a text measure into a double; junk and missing tokens give null."""
-    return number_text(c).try_cast("double")
+    """Parse a text measure into a double; junk, missing tokens and numbers too large for a double give null."""
+    value = number_text(c).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def whole_number_text(c: Column | str) -> Column:
+    """The digits of a whole number of any length, without padding (`` +012.0 `` -> ``12``).
+
+    The text never becomes a floating-point number, so long order numbers stay
+    distinct.  Numbers with an exponent are read as decimals of up to 38 digits.
+    """
+    text = number_text(c)
+    plain = F.regexp_replace(text, r"\.0+$", "")
+    digits = F.regexp_replace(plain, "^[+-]?0*(?=[0-9])", "")
+    sign = F.when(text.startswith("-") & (digits != "0"), F.lit("-")).otherwise(F.lit(""))
+    exact = text.try_cast("decimal(38,10)")
+    scaled = F.when(exact == F.floor(exact), exact.cast("decimal(38,0)").cast("string"))
+    return F.when(plain.rlike("^[+-]?[0-9]+$"), F.concat(sign, digits)).when(text.rlike("[eE]"), scaled)
 
 
 def parse_whole_number(c: Column | str) -> Column:
-    """Parse text into a long when it is a whole number (``12.0`` -> 12)."""
-    v = parse_number(c)
-    return F.when(v == F.floor(v), v.try_cast("long"))
+    """Parse text into a long when it is a whole number that fits one (``12.0`` -> 12)."""
+    return whole_number_text(c).try_cast("long")
 
 
 def order_key(c: Column | str) -> Column:
@@ -38,5 +53,5 @@ def order_key(c: Column | str) -> Column:
     share one key, which is null.
     """
     c = _col(c)
-    whole = parse_whole_number(c).cast("string")
+    whole = whole_number_text(c)
     return F.when(~is_missing(c), F.coalesce(whole, trim_ws(c)))

@@ -3,8 +3,9 @@
 A plain ``row_number()`` over the whole table plans a single partition.
 Rows are instead numbered inside blocks (a file, cut into runs of
 ``block_lines`` lines so one huge file still spreads over tasks), and each
-block is shifted by the rows of all blocks before it.  Only the per-block
-counts - one row per block - pass through a global running sum.
+block is shifted by the rows of all blocks before it.  Running sums over the
+blocks, and numbers of distinct values, are taken within ranges of the order, so
+only one total per range is summed in a single task.
 """
 
 from __future__ import annotations
@@ -14,9 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlark.session import fresh_path
+
 DEFAULT_BLOCK_LINES = 1 << 16
 
 
+def total_before(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row in ``order``.
+
+    Rows are dealt into ranges of the order and stored, each range is summed by
+    itself, and the totals of earlier ranges are added.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "ordered-ranges")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+              .select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(starts), "_range")
+            .withColumn(name, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .select(*df.columns, name))
+
+
 def sequential_ids(df: DataFrame, name: str = "Sales_ID", major: str = "src_file",
                    minor: str = "line_no", block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Prepend ``name`` = 1..N following ascending (``major``, ``minor``).
@@ -26,8 +48,7 @@ def sequential_ids(df: DataFrame, name: str = "Sales_ID", major: str = "src_file
     """
     blocked = df.withColumn("_blk", F.floor(F.col(minor) / block_lines))
     sizes = blocked.groupBy(major, "_blk").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(major, "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    offsets = total_before(sizes, [major, "_blk"], "_rows", "_offset").drop("_rows")
     within = Window.partitionBy(major, "_blk").orderBy(minor)
     numbered = (blocked.join(offsets, [major, "_blk"])
                 .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long")))
@@ -39,8 +60,8 @@ def first_appearance_ids(df: DataFrame, values: Sequence[str], order: Sequence[s
 
     The first row of a tuple is its smallest ``order`` tuple; a null equals a
     null.  The aggregate is partial (map-side), so only the distinct tuples
-    reach the global numbering.
+    are numbered.
     """
     firsts = df.groupBy(*values).agg(F.min(F.struct(*order)).alias("_first"))
-    return (firsts.withColumn(name, F.row_number().over(Window.orderBy("_first")).cast("long"))
-            .select(name, *values))
+    numbered = total_before(firsts.withColumn("_one", F.lit(1)), ["_first"], "_one", "_before")
+    return numbered.select((F.col("_before") + 1).cast("long").alias(name), *values)

@@ -133,18 +133,18 @@ def describe(df: DataFrame, value: str) -> DataFrame:
 def cleaning_report(cleaned: DataFrame) -> DataFrame:
     """Ten metrics on what cleaning found, as (Metric, Count) rows.
 
-    Whole-row duplicates compare the 13 sale fields and leave the generated
-    Sales_ID out, so repeated records are actually found.  Rows are summed
-    per record, then per Order_ID (a field of the record), then overall:
-    three partial aggregations and no join.
+    Whole-row duplicates compare every column but the generated Sales_ID, so a
+    repaired value does not equal a recorded one.  Rows are summed per record,
+    then per order key (a field of the record), then overall: three partial
+    aggregations and no join.
     """
-    flag_names = [f for f in sales.REPAIR_FLAGS] + ["_mismatch"]
-    flagged = cleaned.withColumn("_mismatch", F.col("Revenue_Match") == F.lit(False))
-    per_record = (flagged.groupBy(*sales.RAW_FIELDS)
-                  .agg(F.count(F.lit(1)).alias("_rows"), *[count_if(F.col(f)).alias(f) for f in flag_names]))
-    per_key = (per_record.groupBy("Order_ID")
+    key = "order_key" if "order_key" in cleaned.columns else "Order_ID"
+    fields = dict.fromkeys([c for c in sales.CLEANED_COLUMNS if c != "Sales_ID"] + [key])
+    per_record = cleaned.groupBy(*fields).agg(F.count(F.lit(1)).alias("_rows"))
+    flags = {**{f: F.col(f) for f in sales.REPAIR_FLAGS}, "_mismatch": ~F.col("Revenue_Match")}
+    per_key = (per_record.groupBy(key)
                .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_records"),
-                    *[F.sum(f).alias(f) for f in flag_names]))
+                    *[F.sum(F.when(flag, F.col("_rows")).otherwise(0)).alias(f) for f, flag in flags.items()]))
 
     def total(c):
         return F.coalesce(F.sum(c), F.lit(0))

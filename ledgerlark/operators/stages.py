@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.operators import rules
-from ledgerlark.operators.duplicates import flag_duplicate_keys
+from ledgerlark.operators.duplicates import flag_duplicate_keys, with_order_key
 from ledgerlark.operators.impute import (DISCOUNT_KEYS, PRICE_KEYS, UNITS_KEYS, blank_invalid,
                                          fill_many_with_medians)
 from ledgerlark.operators.kpis import Star
@@ -51,7 +51,8 @@ def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
     """
     # Text work runs on the scan's partitions, before any shuffle: after one,
     # adaptive execution may merge small partitions into a few tasks.
-    typed = blank_invalid(flag_defects(typed_sales(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS))))
+    keyed = with_order_key(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS))
+    typed = blank_invalid(flag_defects(typed_sales(keyed)))
     base = sequential_ids(typed, "Sales_ID")
     if materialize_base:
         base = materialize(base, "clean-base")
@@ -61,7 +62,7 @@ def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
         ("Discount_Applied", DISCOUNT_KEYS),
     ], store=materialize if materialize_base else None)
     reconciled = reconcile_revenue(repaired)
-    return reconciled.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE)
+    return reconciled.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE, "order_key")
 
 
 def validate(cleaned: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def validate(cleaned: DataFrame) -> DataFrame:
     An order number used on more than one row warns every such row; the flag
     is counted before rows are split, so no copy of a repeated order is valid.
     """
-    flagged = flag_duplicate_keys(cleaned, "Order_ID").drop("order_rows")
+    # Order numbers that are no numbers have no typed Order_ID, only a key.
+    key = "order_key" if "order_key" in cleaned.columns else "Order_ID"
+    flagged = flag_duplicate_keys(cleaned, key).drop("order_rows")
     with_mismatch = flagged.withColumn(
         "Revenue_Mismatch",
         F.coalesce(F.abs(F.col("Revenue_Difference")) > 0.01, F.lit(False)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark import sales
+from ledgerlark.functions.money import exact_sum
 from ledgerlark.functions.numbers import parse_number
 from ledgerlark.functions.text import standard_text
 from ledgerlark.operators import impute, kpis, quality, rules, stages
@@ -27,7 +28,7 @@ LINEAGE = list(sales.LINEAGE)
 
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sale rows, spread over all cores for the text work."""
-    return read_table(spark, folder, RAW, spread_scan=True)
+    return read_table(spark, folder, RAW)
 
 
 def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +242,7 @@ def revenue_drift_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return (compared.groupBy("Region", F.trunc("Order_Date", "month").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("Revenue_Mismatch")).alias("mismatches"),
-                 F.sum(F.col("Revenue_Difference").cast("decimal(18,2)")).cast("double").alias("drift")))
+                 exact_sum("Revenue_Difference").alias("drift")))
 
 
 def cleaned_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.functions.text import WHITESPACE_CHARS
@@ -14,7 +15,7 @@ LINES = "landing_lines"
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LINES, spread_scan=True)
+    return read_table(spark, folder, LINES)
 
 
 def landing_header_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,14 +34,14 @@ def landing_quarantine(spark: SparkSession, folder: str, out_path: str | None =
 def ingest_landing_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Parse landing files into the raw stage table, setting damaged lines aside.
 
-    Good rows are appended to ``<out>/raw_sale_rows`` and damaged lines to
-    ``<out>/quarantine``; returns the raw rows read back.
+    Lines are parsed and written once, to a new folder with the damaged ones apart
+    (``damaged=true``), so a run either adds all its rows or none; returns the raw
+    rows read back.
     """
     out_path = out_path or fresh_path(spark, "ingest")
-    rows, bad = landing.parse_lines(landing_lines(spark, folder))
-    rows.write.mode("append").parquet(f"{out_path}/raw_sale_rows")
-    bad.write.mode("append").parquet(f"{out_path}/quarantine")
-    return spark.read.parquet(f"{out_path}/raw_sale_rows")
+    parsed = landing.parsed_lines(landing_lines(spark, folder)).withColumn("damaged", F.col("reason").isNotNull())
+    parsed.write.mode("errorifexists").partitionBy("damaged").parquet(out_path)
+    return landing.good_rows(spark.read.schema(parsed.schema).parquet(out_path).where(~F.col("damaged")))
 
 
 # Reference SQL (DuckDB, tables registered as views) for the jobs above.

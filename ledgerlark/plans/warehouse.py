@@ -3,7 +3,7 @@
 The star tables (``wh_fact_sales`` and the four ``wh_dim_*`` tables) live in
 the given folder.  Jobs that publish a result file write it as CSV with a
 header under a fresh folder (the session's shared folder unless a path is
-given) and return what they wrote, read back.
+given) and return the computed result.
 """
 
 from __future__ import annotations
@@ -12,60 +12,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import integrity, kpis
+from ledgerlark.operators.stages import materialize
 from ledgerlark.session import fresh_path
 from ledgerlark.sources.files import read_csv
 from ledgerlark.sources.publish import publish_reports, publish_tables, read_published, version_path
 from ledgerlark.sources.tables import WAREHOUSE_TABLES, read_star, read_table
 
-# The dashboard's default selection: the years, regions and channels the
-# check of the dashboard totals uses.
-DEFAULT_YEARS = (2024, 2025)
-DEFAULT_REGIONS = ("Mumbai", "Pune", "Hyderabad")
-DEFAULT_CHANNELS = ("Online",)
-DEFAULT_CHART_YEARS = (2024,)
-
-
-def _published(spark: SparkSession, df: DataFrame, name: str, schema: str, out_path: str | None) -> DataFrame:
-    """Publish ``df`` as a new version of CSV report ``name`` and read it back."""
-    root = out_path or fresh_path(spark, name)
-    version = publish_reports(spark, {name: df}, root)
-    return read_csv(spark, version_path(root, version, name), schema)
+def _published(spark: SparkSession, df: DataFrame, name: str, out_path: str | None) -> DataFrame:
+    """Publish ``df`` as a new version of CSV report ``name`` and return the computed result."""
+    result = materialize(df, f"{name}-result")
+    publish_reports(spark, {name: result}, out_path or fresh_path(spark, name))
+    return result
 
 
 def total_revenue(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Total net revenue over all facts, written as a CSV report."""
     df = kpis.total_revenue(read_table(spark, folder, "wh_fact_sales"))
-    return _published(spark, df, "total_revenue", "total_revenue double", out_path)
+    return _published(spark, df, "total_revenue", out_path)
 
 
 def total_profit(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Total profit, losses included, written as a CSV report."""
     df = kpis.total_profit(read_table(spark, folder, "wh_fact_sales"))
-    return _published(spark, df, "total_profit", "total_profit double", out_path)
+    return _published(spark, df, "total_profit", out_path)
 
 
 def profit_margin(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Overall margin percentage to two decimals, written as a CSV report."""
     df = kpis.profit_margin(read_table(spark, folder, "wh_fact_sales"))
-    return _published(spark, df, "profit_margin", "profit_margin_percentage double", out_path)
+    return _published(spark, df, "profit_margin", out_path)
 
 
 def top_products(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """The ten product names with the most revenue, written as a CSV report."""
     df = kpis.top_products(read_star(spark, folder))
-    return _published(spark, df, "top_products", "Product_Name string, revenue double", out_path)
+    return _published(spark, df, "top_products", out_path)
 
 
 def region_performance(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Revenue and profit of every region, written as a CSV report."""
     df = kpis.region_performance(read_star(spark, folder))
-    return _published(spark, df, "region_performance", "Region string, revenue double, profit double", out_path)
+    return _published(spark, df, "region_performance", out_path)
 
 
 def monthly_trend(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Revenue per month of each year in calendar order, written as a CSV report."""
     df = kpis.monthly_trend(read_star(spark, folder))
-    return _published(spark, df, "monthly_trend", "Year int, Month_Name string, revenue double", out_path)
+    return _published(spark, df, "monthly_trend", out_path)
 
 
 def month_of_year_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,23 +71,23 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.filter_options(read_star(spark, folder))
 
 
-def filtered_kpis(spark: SparkSession, folder: str, years=DEFAULT_YEARS, regions=DEFAULT_REGIONS,
-                  channels=DEFAULT_CHANNELS) -> DataFrame:
+def filtered_kpis(spark: SparkSession, folder: str, years=None, regions=None,
+                  channels=None) -> DataFrame:
     """Revenue, profit and order lines for one dashboard selection."""
     return kpis.filtered_kpis(read_star(spark, folder), years, regions, channels)
 
 
-def revenue_by_region(spark: SparkSession, folder: str, years=DEFAULT_CHART_YEARS) -> DataFrame:
+def revenue_by_region(spark: SparkSession, folder: str, years=None) -> DataFrame:
     """Revenue per region for the selected years."""
     return kpis.revenue_by_region(read_star(spark, folder), years)
 
 
-def revenue_by_channel(spark: SparkSession, folder: str, years=DEFAULT_CHART_YEARS) -> DataFrame:
+def revenue_by_channel(spark: SparkSession, folder: str, years=None) -> DataFrame:
     """Revenue per sales channel for the selected years."""
     return kpis.revenue_by_channel(read_star(spark, folder), years)
 
 
-def channel_share(spark: SparkSession, folder: str, years=DEFAULT_CHART_YEARS) -> DataFrame:
+def channel_share(spark: SparkSession, folder: str, years=None) -> DataFrame:
     """Each channel's share of revenue in the selected years."""
     return kpis.channel_share(read_star(spark, folder), years)
 
@@ -173,8 +166,8 @@ def kpi_report_batch(spark: SparkSession, folder: str, out_path: str | None = No
     return summary
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, years=DEFAULT_YEARS, regions=DEFAULT_REGIONS,
-                      channels=DEFAULT_CHANNELS, chart_years=DEFAULT_CHART_YEARS) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, folder: str, years=None, regions=None,
+                      channels=None, chart_years=None) -> DataFrame:
     """Everything one dashboard selection shows, as one long table.
 
     Columns: section, item, revenue, profit, orders, share_pct.  Sections:

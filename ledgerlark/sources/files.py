@@ -8,12 +8,17 @@ from pyspark.sql import types as T
 
 from ledgerlark import sales
 
+# How reports write a missing value, so that it differs from an empty text.
+NULL_TEXT = r"\N"
+
 # Options that make a CSV round trip keep values as they are: quotes are
 # escaped by doubling and padding is kept.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
+    "nullValue": NULL_TEXT,
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -57,11 +62,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
              never_null: tuple[str, ...] = ()) -> DataFrame:
     """Read back a CSV written by :func:`write_csv` with a known schema.
 
-    CSV cannot tell an empty string from a missing value, so text columns
-    that are never null (such as reason lists, empty when no rule fired) are
-    named in ``never_null`` and read back as "" instead of null.
+    Missing values, empty texts and line breaks come back as they were.  Text
+    columns named in ``never_null`` are read as "" where a file from another
+    writer leaves them out.
     """
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    df = (spark.read.options(**CSV_READ_OPTIONS).options(nullValue=NULL_TEXT, emptyValue="", multiLine="true")
+          .schema(schema).csv(path))
     return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in never_null}) if never_null else df
 
 

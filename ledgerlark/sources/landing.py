@@ -1,11 +1,9 @@
 """Parsing landing CSV lines with Spark expressions.
 
 Landing files arrive as physical lines (src_file, line_no, line).  Line 1 of
-each file is its header.  Parsing stays in built-in expressions: a cached
-regular expression cuts a line into fields, higher-order functions unquote
-them, and each data line finds its file's header through a join on src_file
-(not a window, so one huge file does not end up in one task); the header
-table, one row per file, is broadcast after a check of its size.
+each file is its header.  Parsing stays in built-in expressions, and each data
+line finds its file's header through a join on src_file (not a window, so one
+huge file does not end up in one task).
 """
 
 from __future__ import annotations
@@ -15,12 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.functions.text import WHITESPACE_CHARS
-from ledgerlark.operators.joins import bounded_broadcast
-
-# One field after its separator: a quoted run (with "" as an escaped quote)
-# or text up to the next comma.  Lines are matched with a comma put in front,
-# so every field starts on a real separator and no match is empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 UNCLOSED_QUOTE = "unclosed quote"
 WRONG_FIELD_COUNT = "wrong field count"
@@ -37,11 +29,23 @@ def has_unclosed_quote(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split at commas outside double quotes; quoted fields lose their quotes."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    """Split at commas outside double quotes; quoted fields lose their quotes.
+
+    Every second part between quote marks lies inside quotes.  Commas in the
+    others become line breaks, which a line cannot hold, and the line is split
+    there, so fields of any length take the same few steps.  A field that is not
+    quoted as a whole keeps its quote marks.
+    """
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit("\n"))).otherwise(part))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        whole = (field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+                 & ~F.contains(F.replace(inner, F.lit('""'), F.lit("")), F.lit('"')))
+        return F.when(whole, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.split(F.array_join(parts, '"'), "\n", -1), unquoted)
 
 
 def column_name(field: Column) -> Column:
@@ -57,9 +61,13 @@ def with_parsed(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Line 1 of each file as (src_file, _header): the normalized column names."""
+    """Line 1 of each file as (src_file, _header): the normalized column names.
+
+    A file delivered twice still has one header, so its lines do not multiply.
+    """
     first = with_parsed(lines.where(F.col("line_no") == 1))
-    return first.select("src_file", F.transform("_fields", column_name).alias("_header"))
+    return (first.select("src_file", F.transform("_fields", column_name).alias("_header"))
+            .groupBy("src_file").agg(F.min("_header").alias("_header")))
 
 
 def header_map(lines: DataFrame, expected=sales.RAW_FIELDS) -> DataFrame:
@@ -75,37 +83,42 @@ def header_map(lines: DataFrame, expected=sales.RAW_FIELDS) -> DataFrame:
         .alias("expected"))
 
 
-# Files whose headers are broadcast to the line parser; with more files the
-# join falls back to a shuffle, which adaptive execution splits when one file
-# holds most lines.
-MAX_BROADCAST_HEADERS = 1_000_000
-
-
 def _data_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
     data = with_parsed(lines.where(F.col("line_no") != 1)).where(F.col("_clean") != "")
-    return data.join(bounded_broadcast(header_table, MAX_BROADCAST_HEADERS), "src_file")
+    return data.join(header_table, "src_file")
 
 
-def parse_lines(lines: DataFrame, header_table: DataFrame | None = None,
-                fields=sales.RAW_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """Parse landing lines into raw sale rows and quarantined lines.
+def parsed_lines(lines: DataFrame, header_table: DataFrame | None = None, fields=sales.RAW_FIELDS) -> DataFrame:
+    """Every non-empty data line: src_file, line_no, line, the fields by header name, and ``reason``.
 
-    Returns ``(rows, quarantine)``.  Rows carry src_file, line_no and the
-    fields by header name, all text: an empty field is null, anything else
-    is kept exactly.  Quarantined lines carry src_file, line_no, the original
-    line and the reason.  Empty lines and headers give neither.
+    ``reason`` is null for good lines and says what is wrong with the others.
+    An empty field is null, anything else is kept exactly.
     """
     header_table = header_table if header_table is not None else headers(lines)
     parsed = _data_lines(lines, header_table)
     reason = (F.when(F.col("_unclosed"), F.lit(UNCLOSED_QUOTE))
               .when(F.size("_fields") != F.size("_header"), F.lit(WRONG_FIELD_COUNT)))
-    parsed = parsed.withColumn("reason", reason)
 
     def field(name: str) -> Column:
         idx = F.array_position("_header", F.lit(name)).cast("int")
         value = F.when(idx > 0, F.try_element_at("_fields", idx))
         return F.when(value != "", value).alias(name)
 
-    rows = parsed.where(F.col("reason").isNull()).select("src_file", "line_no", *[field(c) for c in fields])
-    quarantine = parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
-    return rows, quarantine
+    return parsed.select("src_file", "line_no", "line", *[field(c) for c in fields], reason.alias("reason"))
+
+
+def good_rows(parsed: DataFrame, fields=sales.RAW_FIELDS) -> DataFrame:
+    """The raw sale rows among :func:`parsed_lines`."""
+    return parsed.where(F.col("reason").isNull()).select("src_file", "line_no", *fields)
+
+
+def damaged_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of :func:`parsed_lines` that could not be parsed, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
+
+
+def parse_lines(lines: DataFrame, header_table: DataFrame | None = None,
+                fields=sales.RAW_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Landing lines as (raw sale rows, quarantined lines); empty lines and headers give neither."""
+    parsed = parsed_lines(lines, header_table, fields)
+    return good_rows(parsed, fields), damaged_lines(parsed)

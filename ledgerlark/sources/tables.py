@@ -15,26 +15,9 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the cluster's default parallelism.
-
-    A table stored as a few large row groups scans in a few tasks, which
-    leaves the CPU-heavy text cleaning on one core.  Larger inputs already
-    split into enough partitions and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_scan: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
-
-    With ``spread_scan`` the rows are spread over all cores (see :func:`spread`).
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_scan else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_star(spark: SparkSession, folder: str, prefix: str = "wh_") -> Star:

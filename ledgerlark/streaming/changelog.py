@@ -3,8 +3,9 @@
 A micro-batch writes its output into a new folder
 ``batch_id=<n>/attempt=<id>``; nothing is overwritten or deleted.  A batch
 replayed after a restart writes a second attempt with the same rows (the
-checkpoint replays the same input files), and readers keep one attempt per
-batch, so no row counts twice.  Aggregations run in update mode and write
+checkpoint replays the same input files).  An attempt is committed after its
+last row is written, and readers keep one committed attempt per batch, so no row
+is lost or counts twice.  Aggregations run in update mode and write
 only the keys a batch changed; the current result is the newest row of each
 key.
 """
@@ -21,16 +22,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+COMMIT_SCHEMA = f"{BATCH} long, {ATTEMPT} string"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one attempt of a micro-batch's rows into a new folder."""
-    df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+    """Write one attempt of a micro-batch's rows into a new folder, then commit it."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    entry = df.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(commits_path(path))
 
 
-def one_attempt_per_batch(log: DataFrame) -> DataFrame:
-    """Keep the rows of a single attempt of every batch (attempts are equal)."""
-    chosen = log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+def commits_path(path: str) -> str:
+    """Where the finished attempts of the log at ``path`` are listed."""
+    return f"{path}-commits"
+
+
+def one_attempt_per_batch(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Keep the rows of one committed attempt of every batch (committed attempts are equal)."""
+    chosen = commits.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return log.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
@@ -47,7 +57,7 @@ def read_changelog(spark: SparkSession, path: str, schema: T.StructType | None =
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [
             T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]))
-    return one_attempt_per_batch(reader.parquet(path))
+    return one_attempt_per_batch(reader.parquet(path), spark.read.schema(COMMIT_SCHEMA).parquet(commits_path(path)))
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:

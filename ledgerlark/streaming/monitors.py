@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerlark import sales
 from ledgerlark.functions.dates import parse_order_date
 from ledgerlark.functions.money import money_total
-from ledgerlark.functions.numbers import number_text, order_key
+from ledgerlark.functions.numbers import order_key, parse_number
 from ledgerlark.operators.quality import audit_from_key_counts, audit_key_counts
 from ledgerlark.streaming.changelog import changelog_writer, latest_per_key, run_until_caught_up
 
@@ -72,22 +72,28 @@ def duplicate_orders(spark: SparkSession, source: str, work: str, files_per_batc
     return latest_per_key(spark, f"{work}/changes", ["order_key"]).where(F.col("rows") > 1)
 
 
-# Recorded revenue summed exactly: the decimal keeps every digit the feeds use.
+# Recorded revenue is summed exactly where this decimal holds it whole; values
+# beyond it (1e30, 1e-13) are summed apart as doubles, so none is lost.
 REVENUE_DECIMAL = "decimal(38,12)"
+LARGEST_EXACT = 1e14
 
 
 def daily_raw_revenue(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows and recorded revenue per order day; late rows update old days."""
     stream = _read(spark, source, RAW_STREAM_SCHEMA, files_per_batch)
-    revenue = number_text("Revenue").try_cast("double").cast(REVENUE_DECIMAL)
-    per_day = (stream.select(parse_order_date("Order_Date").alias("order_date"), revenue.alias("_rev"))
+    value = parse_number("Revenue")
+    exact = F.when(F.abs(value) < LARGEST_EXACT, value).cast(REVENUE_DECIMAL)
+    held = F.coalesce(exact.cast("double") == value, F.lit(False))
+    per_day = (stream.select(parse_order_date("Order_Date").alias("order_date"), value.alias("_value"),
+                             F.when(held, exact).alias("_rev"), F.when(~held, value).alias("_rest"))
                .where(F.col("order_date").isNotNull())
                .groupBy("order_date")
-               .agg(F.count(F.lit(1)).alias("rows"), F.count("_rev").alias("revenue_rows"),
-                    F.sum("_rev").alias("_sum")))
+               .agg(F.count(F.lit(1)).alias("rows"), F.count("_value").alias("revenue_rows"),
+                    F.sum("_rev").alias("_sum"), F.sum("_rest").alias("_rest")))
     _run(per_day, work, "daily_raw_revenue")
     latest = latest_per_key(spark, f"{work}/changes", ["order_date"])
-    return latest.select("order_date", "rows", "revenue_rows", F.col("_sum").cast("double").alias("revenue"))
+    total = F.coalesce(F.col("_sum").cast("double") + F.col("_rest"), F.col("_sum").cast("double"), F.col("_rest"))
+    return latest.select("order_date", "rows", "revenue_rows", total.alias("revenue"))
 
 
 FACT_STREAM_SCHEMA = T.StructType([
