@@ -210,7 +210,7 @@ def training_fragments(docs: DataFrame, per_language: int, fragments: int, doc_i
     # A hash range that holds about twice the sample leaves few rows to rank, however many there are.
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).cast("double") * F.col("size")
-    labelled = labelled.join(sizes, "lang").filter(spot < 2.0 * per_language * (1 << 40)).drop("size")
+    labelled = labelled.join(F.broadcast(sizes), "lang").filter(spot < 2.0 * per_language * (1 << 40)).drop("size")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), "doc_id"))
     sample = labelled.withColumn("rank", rank).filter(F.col("rank") <= per_language).select("doc_id", "lang")
     chosen = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
