@@ -14,6 +14,8 @@ from ledgerlark.plans import cleaning, etl, profiling, validation, warehouse
 from ledgerlark.sources.publish import read_published
 from ledgerlark.sources.tables import read_star
 
+SELECTION = dict(years=(2024, 2025), regions=("Mumbai", "Pune", "Hyderabad"), channels=("Online",))
+
 
 def raw(spark, folder):
     return spark.read.parquet(f"{folder}/raw_sale_rows.parquet")
@@ -107,9 +109,9 @@ def test_kpi_report_batch_writes_every_report(spark, small_dir, scratch_dir):
 
 
 def test_dashboard_sections_agree_with_the_single_queries(spark, small_dir):
-    board = warehouse.dashboard_refresh(spark, small_dir)
+    board = warehouse.dashboard_refresh(spark, small_dir, **SELECTION, chart_years=(2024,))
     totals = board.where("section = 'totals'").first()
-    single = warehouse.filtered_kpis(spark, small_dir).first()
+    single = warehouse.filtered_kpis(spark, small_dir, **SELECTION).first()
     assert (totals["revenue"], totals["profit"], totals["orders"]) == tuple(single)
     shares = board.where("section = 'channel'").agg(F.sum("share_pct")).first()[0]
     assert abs(shares - 100) < 1e-9
@@ -122,5 +124,5 @@ def test_cube_cells_add_up_to_any_selection(spark, small_dir):
     sel = cube.where(F.col("Year").isin(2024, 2025) & F.col("Region").isin("Mumbai", "Pune", "Hyderabad")
                      & F.col("Sales_Channel").isin("Online"))
     summed = sel.agg(F.sum(F.col("revenue").cast("decimal(18,2)")), F.sum("orders")).first()
-    direct = warehouse.filtered_kpis(spark, small_dir).first()
+    direct = warehouse.filtered_kpis(spark, small_dir, **SELECTION).first()
     assert float(summed[0]) == direct["revenue"] and summed[1] == direct["orders"]

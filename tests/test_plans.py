@@ -30,6 +30,6 @@ def test_fact_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_dimension_filters_reach_the_scan(spark, small_dir):
-    plan = physical(warehouse.filtered_kpis(spark, small_dir))
+    plan = physical(warehouse.filtered_kpis(spark, small_dir, years=(2024, 2025), regions=("Mumbai", "Pune", "Hyderabad"), channels=("Online",)))
     assert "PushedFilters: [In(Year, [2024,2025])" in plan
     assert "BroadcastHashJoin" in plan
