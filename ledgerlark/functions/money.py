@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ledgerlark.functions.text import _col
 
@@ -36,12 +37,19 @@ def money_sum(c: Column | str) -> Column:
     return money_total(c).cast("double")
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of values taken at two decimals; values too large for that are added as doubles."""
+def exact_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Sum of values taken at two decimals; values too large for that are added as doubles.
+
+    An aggregate, or a running sum when ``over`` names a window.
+    """
     value = _col(c)
     small = F.abs(value) < 1e15
-    exact = F.sum(F.when(small, value).cast(CENTS)).cast("double")
-    rest = F.sum(F.when(~small, value))
+
+    def total(part: Column) -> Column:
+        return F.sum(part) if over is None else F.sum(part).over(over)
+
+    exact = total(F.when(small, value).cast(CENTS)).cast("double")
+    rest = total(F.when(~small, value))
     return F.coalesce(exact + rest, exact, rest)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlark.operators.medians import exact_median, null_safe_join
+from ledgerlark.operators.medians import exact_median, null_safe_join, order_statistics
+from ledgerlark.session import materialize
 
 
 def _complete(keys: Sequence[str]):
@@ -41,7 +42,8 @@ def median_fill_values(df: DataFrame, value: str, keys: Sequence[str]) -> tuple[
     """
     keys = list(keys)
     gm, om = f"_gm_{value}", f"_om_{value}"
-    medians = group_medians(df, value, keys, gm)
+    # Stored, so that the planner knows their size and moves the rows only when they are large.
+    medians = materialize(group_medians(df, value, keys, gm), "group-medians")
     narrow = df.select(*keys, value)
     step1 = (_with_group_median(narrow, medians, keys, gm)
              .select(F.coalesce(F.col(value), F.col(gm)).alias(value)))
@@ -65,6 +67,23 @@ def fill_with_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataFra
             .drop(gm, om))
 
 
+def stack_measures(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]]) -> tuple[DataFrame, list[str], Column]:
+    """Stack several (value, keys) pairs into one long table.
+
+    Returns the table (``_set`` numbers the pair, ``_k<j>`` its key parts,
+    ``_v`` the value), the key columns and the condition that no key part of
+    a row is null.  Unused key parts hold "", so plain equality still matches
+    them, while a real null never matches.
+    """
+    key_cols = [f"_k{j}" for j in range(max(len(keys) for _, keys in specs))]
+    rows = [F.struct(F.lit(i).alias("_set"),
+                     *[(F.col(keys[j]).cast("string") if j < len(keys) else F.lit("")).alias(k)
+                       for j, k in enumerate(key_cols)],
+                     F.col(value).cast("double").alias("_v"))
+            for i, (value, keys) in enumerate(specs)]
+    return df.select(F.explode(F.array(*rows)).alias("_s")).select("_s.*"), key_cols, _complete(key_cols)
+
+
 def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]],
                            store: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Apply several independent median repairs with shared passes.
@@ -82,25 +101,12 @@ def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[st
     from recomputing them and keeps the final plan short.
     """
     store = store or (lambda frame, _name: frame)
-    width = max(len(keys) for _, keys in specs)
-    key_cols = [f"_k{j}" for j in range(width)]
-    stacked_rows, complete = [], None
-    for i, (value, keys) in enumerate(specs):
-        # Unused key slots hold "" so plain equality still matches them,
-        # while a real null key never matches.
-        slots = [F.col(keys[j]).cast("string") if j < len(keys) else F.lit("") for j in range(width)]
-        stacked_rows.append(F.struct(F.lit(i).alias("_set"), *[s.alias(k) for s, k in zip(slots, key_cols)],
-                                     F.col(value).cast("double").alias("_v")))
-        cond = _complete(keys)
-        complete = F.when(F.col("_set") == i, cond) if complete is None else complete.when(F.col("_set") == i, cond)
-    stacked = df.select(F.explode(F.array(*stacked_rows)).alias("_s")).select("_s.*")
-
+    stacked, key_cols, complete = stack_measures(df, specs)
     groups = ["_set", *key_cols]
     medians = store(exact_median(stacked.where(complete), groups, "_v", name="_gm").drop("n"), "group-medians")
     step1 = _with_group_median(stacked, medians, groups, "_gm").select(
         "_set", F.coalesce("_v", "_gm").alias("_v"))
-    # Few groups (one per repair), each a whole column: range buckets.
-    overall = exact_median(step1, ["_set"], "_v", name="_om", by_range=True)
+    overall = exact_median(step1, ["_set"], "_v", name="_om")
     # One row holding every overall median.
     overall_row = store(overall.agg(*[F.max(F.when(F.col("_set") == i, F.col("_om"))).alias(f"_om_{v}")
                                       for i, (v, _) in enumerate(specs)]), "overall-medians")
@@ -118,6 +124,7 @@ def fill_many_with_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[st
 UNITS_KEYS = ("Product_Name", "Sales_Channel")
 PRICE_KEYS = ("Product_Name",)
 DISCOUNT_KEYS = ("Sales_Channel",)
+REPAIRS = (("Units_Sold", UNITS_KEYS), ("MRP", PRICE_KEYS), ("Discount_Applied", DISCOUNT_KEYS))
 
 
 def blank_invalid(df: DataFrame) -> DataFrame:
@@ -144,3 +151,44 @@ def impute_discount(flagged: DataFrame, keys=DISCOUNT_KEYS) -> DataFrame:
     blanked = flagged.withColumn("Discount_Applied",
                                  F.when(F.col("Discount_Applied").between(0, 1), F.col("Discount_Applied")))
     return fill_with_medians(blanked, "Discount_Applied", keys)
+
+
+def backtest_medians(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]] = REPAIRS) -> DataFrame:
+    """How far median repairs would be off on values that are known.
+
+    Each known value is estimated by the median of the other known values of
+    its group.  Leaving one value out only shifts the middle by a place, so
+    the three values around each group's middle give every estimate: rows are
+    counted per distinct value and never compared with each other.
+
+    Returns one row per measure: known_rows, tested_rows (those with a whole
+    key and company in their group), mean_error, mean_abs_error and
+    median_abs_error (null when nothing was tested).
+    """
+    stacked, key_cols, complete = stack_measures(df, specs)
+    groups = ["_set", *key_cols]
+    counts = materialize(stacked.where(F.col("_v").isNotNull()).groupBy(*groups, "_v")
+                         .agg(F.count(F.lit(1)).alias("_w")), "known-values")
+    middle = order_statistics(counts.where(complete), groups, "_v",
+                              lambda n: [F.floor(n / 2) + step for step in (-1, 0, 1)], weight="_w")
+    v, below, mid, above = (F.col(c) for c in ("_v", "_r0", "_r1", "_r2"))
+    even = F.when(v <= below, mid).otherwise(below)
+    odd = F.when(v < mid, (mid + above) / 2).when(v == mid, (below + above) / 2).otherwise((below + mid) / 2)
+    errors = materialize(
+        null_safe_join(counts.where(complete), middle.where(F.col("_n") > 1), groups)
+        .select("_set", "_w", (F.when(F.col("_n") % 2 == 0, even).otherwise(odd) - v).alias("_error"))
+        .groupBy("_set", "_error").agg(F.sum("_w").alias("_w")), "repair-errors")
+
+    size = F.abs(F.col("_error"))
+    tested = errors.groupBy("_set").agg(
+        F.sum("_w").alias("tested_rows"),
+        (F.sum(F.col("_error") * F.col("_w")) / F.sum("_w")).alias("mean_error"),
+        (F.sum(size * F.col("_w")) / F.sum("_w")).alias("mean_abs_error"))
+    median = exact_median(errors.withColumn("_size", size), ["_set"], "_size", weight="_w", name="median_abs_error")
+    measures = df.sparkSession.createDataFrame([(i, value) for i, (value, _) in enumerate(specs)],
+                                               "_set int, measure string")
+    known = counts.groupBy("_set").agg(F.sum("_w").alias("known_rows"))
+    return (measures.join(known, "_set", "left").join(tested, "_set", "left").join(median.drop("n"), "_set", "left")
+            .select("measure", F.coalesce("known_rows", F.lit(0)).cast("long").alias("known_rows"),
+                    F.coalesce("tested_rows", F.lit(0)).cast("long").alias("tested_rows"),
+                    "mean_error", "mean_abs_error", "median_abs_error"))

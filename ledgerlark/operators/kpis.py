@@ -211,6 +211,21 @@ def product_line_gender_revenue(star: Star) -> DataFrame:
             .agg(_revenue(), F.sum("Units_Sold").alias("units"), F.count(F.lit(1)).alias("lines")))
 
 
+def size_curve(star: Star) -> DataFrame:
+    """Units per size of each product name and gender, and each size's share of them.
+
+    Units are summed per Product_ID before the dimension is joined, so a
+    best-selling product moves as one row.
+    """
+    sold = star.fact.groupBy("Product_ID").agg(F.sum("Units_Sold").alias("units"))
+    sizes = (sold.join(star.product, "Product_ID").groupBy("Product_Name", "Gender_Category", "Size")
+             .agg(F.sum("units").alias("units")))
+    total = F.sum("units").over(Window.partitionBy("Product_Name", "Gender_Category"))
+    return (sizes.withColumn("_total", total)
+            .withColumn("units_pct", F.when(F.col("_total") != 0, F.col("units") * 100 / F.col("_total")))
+            .drop("_total"))
+
+
 def preview(fact: DataFrame, n: int = PREVIEW_ROWS, order: str = "Sales_ID") -> DataFrame:
     """The ``n`` facts with the smallest key, in key order."""
     return fact.orderBy(order).limit(n)

@@ -3,29 +3,21 @@
 ``percentile``/``median`` aggregates keep a group's distinct values in one
 task's hash map, and a window over raw rows sorts a whole group in one task;
 both break when one group (a best-selling product, one sales channel) holds a
-third of all rows.  Both strategies here first count rows per distinct
-(group, value) - a partial aggregation, so a hot group is combined on the
-map side and spread by value - and then only ever sort distinct values:
-
-* by range (the default): each group's value range is cut into equal-width
-  buckets, a running sum over the bucket counts (at most ``buckets`` rows
-  per group) finds the buckets holding the needed ranks, and only the
-  values inside those buckets are sorted.  A best-selling product's many
-  distinct prices are spread over its buckets' tasks;
-* by value (``by_range=False``): one running-sum window over each group's
-  distinct values - fewer stages, for small value domains.
-
-Both are exact: buckets only decide where to look.
+third of all rows.  Here rows are first counted per distinct (group, value) -
+a partial aggregation, so a hot group is combined on the map side and spread
+by value.  The distinct values are dealt into ranges of about equal size,
+whatever their distribution, the totals of a group's ranges show which ranges
+hold the wanted ranks, and only those ranges are sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+from ledgerlark.operators.numbering import ordered_ranges
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,144 +61,69 @@ def _interpolate(picked: DataFrame, keys: Sequence[str], probs: Sequence[float],
     return picked.select(*keys, F.col("_n").cast("long").alias("n"), *out)
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    w = F.col(weight) if weight else F.lit(1)
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, F.col(value).alias("_v"))
-            .agg(F.sum(w).cast("long").alias("_w")))
+def order_statistics(df: DataFrame, keys: Sequence[str], value: str, ranks: Callable[[Column], list[Column]],
+                     weight: str | None = None) -> DataFrame:
+    """The values at some ranks of each group of ``keys`` (the whole column when empty).
 
+    ``ranks`` turns the number of values in a group into 0-based ranks.
+    Returns the keys, ``_n`` (that number) and ``_r0``, ``_r1``, ... with the
+    value at each rank, null for a rank outside the group.  Rows with a null
+    value are ignored; ``weight`` (a positive whole count) lets one row stand
+    for several equal values.
+    """
+    keys = list(keys)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+              .agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("long").alias("_w")))
+    ranged = ordered_ranges(counts, [*keys, "_v"])
 
-def _grouped_quantiles(counts: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    # One row per group and range it touches: where the range starts in the group.
     group = Window.partitionBy(*keys)
-    running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_n", F.sum("_w").over(group))
-              .withColumn("_end", F.sum("_w").over(running))
-              .withColumn("_first", F.col("_end") - F.col("_w")))
-    lows, highs = _rank_columns(probs, F.col("_n"))
-    ranks = lows + highs
-    hit = None
-    for r in ranks:
-        c = (r >= F.col("_first")) & (r < F.col("_end"))
-        hit = c if hit is None else hit | c
-
-    def at_rank(rank):
-        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
-
-    return (ranked.where(hit).groupBy(*keys)
-            .agg(F.max("_n").alias("_n"), *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)]))
-
-
-def _bucketed_quantiles(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int) -> DataFrame:
-    """Quantiles per group that never sort all of a group's values in one task."""
-    stats = counts.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"),
-                                      F.max("_v").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / buckets
-    bucket = F.when(F.col("_hi") > F.col("_lo"),
-                    F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
-                    ).otherwise(F.lit(0)).cast("int")
-    bucketed = null_safe_join(counts, stats, keys).withColumn("_b", bucket)
-
-    # At most groups x buckets rows: where each bucket starts in its group.
-    per_bucket = bucketed.groupBy(*keys, "_b", "_n").agg(F.sum("_w").alias("_bw"))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = (per_bucket.withColumn("_end", F.sum("_bw").over(running))
-              .withColumn("_start", F.col("_end") - F.col("_bw")))
-    lows, highs = _rank_columns(probs, F.col("_n"))
-    ranks = lows + highs
-    hit = None
-    for r in ranks:
-        c = (r >= F.col("_start")) & (r < F.col("_end"))
-        hit = c if hit is None else hit | c
-    targets = starts.where(hit).select(*keys, "_b", "_start")
-
-    inside = null_safe_join(bucketed, targets, keys + ["_b"])
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    ranked = (inside.withColumn("_end", F.col("_start") + F.sum("_w").over(in_bucket))
-              .withColumn("_first", F.col("_end") - F.col("_w")))
-
-    def at_rank(rank):
-        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
-
-    return ranked.groupBy(*keys).agg(F.max("_n").alias("_n"),
-                                     *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)])
-
-
-def _column_quantiles(counts: DataFrame, probs: Sequence[float], buckets: int) -> DataFrame:
-    # One row: the count and range of the column.  Single rows are broadcast.
-    stats = counts.agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / buckets
-    bucket = F.when(F.col("_hi") > F.col("_lo"),
-                    F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
-                    ).otherwise(F.lit(0)).cast("int")
-    bucketed = counts.join(F.broadcast(stats), how="inner").withColumn("_b", bucket)
-
-    # At most ``buckets`` rows: where each bucket starts in sorted order.
-    per_bucket = bucketed.groupBy("_b", "_n").agg(F.sum("_w").alias("_bw"))
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = (per_bucket.withColumn("_end", F.sum("_bw").over(running))
-              .withColumn("_start", F.col("_end") - F.col("_bw")))
-    lows, highs = _rank_columns(probs, F.col("_n"))
-    ranks = lows + highs
-    hit = None
-    for r in ranks:
-        c = (r >= F.col("_start")) & (r < F.col("_end"))
-        hit = c if hit is None else hit | c
-    # At most two buckets per probability.
-    targets = starts.where(hit).select("_b", "_start")
-
-    inside = bucketed.join(F.broadcast(targets), "_b")
-    in_bucket = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.withColumn("_end", F.col("_start") + F.sum("_w").over(in_bucket))
-              .withColumn("_first", F.col("_end") - F.col("_w")))
-
-    def at_rank(rank):
-        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
-
-    return ranked.agg(F.max("_n").alias("_n"), *[at_rank(r).alias(f"_r{i}") for i, r in enumerate(ranks)]) \
-        .where(F.col("_n").isNotNull())
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*keys, "_range").agg(F.sum("_w").alias("_size"))
+              .withColumn("_n", F.sum("_size").over(group))
+              .withColumn("_start", F.coalesce(F.sum("_size").over(earlier), F.lit(0))))
+    wanted = ranks(F.col("_n"))
+    hit = F.lit(False)
+    for rank in wanted:
+        hit = hit | ((rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_size")))
+
+    inside = null_safe_join(ranged, starts.where(hit).drop("_size"), [*keys, "_range"])
+    within = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = inside.withColumn("_first", F.col("_start") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_first") + F.col("_w")), F.col("_v")))
+
+    return (placed.groupBy(*keys).agg(F.max("_n").alias("_n"),
+                                      *[value_at(r).alias(f"_r{i}") for i, r in enumerate(wanted)])
+            .where(F.col("_n").isNotNull()))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, weight: str | None = None,
-                    buckets: int = DEFAULT_BUCKETS, midpoint_mean: bool = False,
-                    by_range: bool = True) -> DataFrame:
+                    midpoint_mean: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (the whole column when empty).
 
     Quantile p interpolates linearly between the order statistics at
     position p * (n - 1) (values 1, 2, 3, 4 give 1.75, 2.5, 3.25 for the
-    quartiles).  Rows with a null value are ignored; ``weight`` (a positive
-    whole count) lets one row stand for several equal values.  With
-    ``midpoint_mean`` a quantile that falls half way is the mean of its two
-    neighbours, the usual definition of an even-count median.
-
-    With ``by_range`` (the default) each group's value range is cut into
-    buckets, so no task sorts more than one bucket of a group's distinct
-    values, however hot the group.  ``by_range=False`` sorts each group's
-    distinct values in one window task: fewer stages, for value domains known
-    to be small (whole units, discount rates in cents).
+    quartiles).  Rows with a null value are ignored; ``weight`` is that of
+    :func:`order_statistics`.  With ``midpoint_mean`` a quantile that falls
+    half way is the mean of its two neighbours, the usual definition of an
+    even-count median.
 
     Returns one row per group with values: the keys, ``n`` and one column per
     probability (named by ``names``).
     """
-    keys = list(keys)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    counts = _value_counts(df, keys, value, weight)
-    if not keys:
-        picked = _column_quantiles(counts, probs, buckets)
-    elif by_range:
-        picked = _bucketed_quantiles(counts, keys, probs, buckets)
-    else:
-        picked = _grouped_quantiles(counts, keys, probs)
+    picked = order_statistics(df, keys, value, lambda n: sum(_rank_columns(probs, n), []), weight)
     return _interpolate(picked, keys, probs, names, midpoint_mean)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS, name: str = "median", by_range: bool = True) -> DataFrame:
+                 name: str = "median") -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (all rows when empty).
 
     The middle value, or the mean of the two middle values for an even count.
     Returns the keys, ``n`` (the number of values) and ``name``.
     """
-    return exact_quantiles(df, keys, value, [0.5], [name], weight=weight, buckets=buckets,
-                           midpoint_mean=True, by_range=by_range)
+    return exact_quantiles(df, keys, value, [0.5], [name], weight=weight, midpoint_mean=True)

@@ -15,21 +15,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlark.session import fresh_path
+from ledgerlark.session import materialize
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
 
+def ordered_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal rows into ranges of ``order`` of about equal size and store them.
+
+    ``_range`` grows with the order.  The limits come from a sample of the
+    data, so outliers do not crowd the other rows into one range; storing the
+    rows keeps each one in its range if a task runs again.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ordered-ranges")
+
+
 def total_before(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows before each row in ``order``.
 
-    Rows are dealt into ranges of the order and stored, each range is summed by
-    itself, and the totals of earlier ranges are added.
+    Each range of the order is summed by itself, and the totals of earlier
+    ranges are added.
     """
-    spark = df.sparkSession
-    path = fresh_path(spark, "ordered-ranges")
-    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
-    ranged = spark.read.parquet(path)
+    ranged = ordered_ranges(df, order)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
               .select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))

@@ -16,26 +16,28 @@ from pyspark.sql import functions as F
 from ledgerlark import sales
 from ledgerlark.operators import rules
 from ledgerlark.operators.duplicates import flag_duplicate_keys, with_order_key
-from ledgerlark.operators.impute import (DISCOUNT_KEYS, PRICE_KEYS, UNITS_KEYS, blank_invalid,
-                                         fill_many_with_medians)
+from ledgerlark.operators.impute import REPAIRS, blank_invalid, fill_many_with_medians
 from ledgerlark.operators.kpis import Star
 from ledgerlark.operators.numbering import sequential_ids
 from ledgerlark.operators.reconcile import reconcile_revenue
 from ledgerlark.operators.standardize import flag_defects, typed_sales
-from ledgerlark.session import fresh_path
 from ledgerlark.operators.star import calendar_dimension, dim_channel, dim_product, dim_region, fact_sales
+from ledgerlark.session import materialize
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the session's shared folder and read it back.
+def _typed(raw: DataFrame) -> DataFrame:
+    """Standardized, typed and flagged rows with invalid values blanked.
 
-    This cuts the lineage (a lost executor recomputes from the stored table,
-    not from the raw input), and unlike an RDD checkpoint each later reader
-    scans only the columns it needs.
+    Text work runs on the scan's partitions, before any shuffle: after one,
+    adaptive execution may merge small partitions into a few tasks.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    keyed = with_order_key(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS))
+    return blank_invalid(flag_defects(typed_sales(keyed)))
+
+
+def _repaired(base: DataFrame, store: Callable[[DataFrame, str], DataFrame] | None) -> DataFrame:
+    """Median repairs of units, prices and discounts, then the recomputed revenue."""
+    return reconcile_revenue(fill_many_with_medians(base, REPAIRS, store=store))
 
 
 def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
@@ -49,24 +51,15 @@ def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
     with ``materialize_base`` they are stored once (in the session's shared
     folder) instead of being recomputed for each.
     """
-    # Text work runs on the scan's partitions, before any shuffle: after one,
-    # adaptive execution may merge small partitions into a few tasks.
-    keyed = with_order_key(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS))
-    typed = blank_invalid(flag_defects(typed_sales(keyed)))
-    base = sequential_ids(typed, "Sales_ID")
+    base = sequential_ids(_typed(raw), "Sales_ID")
     if materialize_base:
         base = materialize(base, "clean-base")
-    repaired = fill_many_with_medians(base, [
-        ("Units_Sold", UNITS_KEYS),
-        ("MRP", PRICE_KEYS),
-        ("Discount_Applied", DISCOUNT_KEYS),
-    ], store=materialize if materialize_base else None)
-    reconciled = reconcile_revenue(repaired)
-    return reconciled.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE, "order_key")
+    repaired = _repaired(base, materialize if materialize_base else None)
+    return repaired.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE, "order_key")
 
 
-def validate(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows -> 30 columns with reasons, notes, flags and Record_Status.
+def with_status(cleaned: DataFrame) -> DataFrame:
+    """Add reasons, notes, the repeat and mismatch flags and Record_Status to repaired rows.
 
     An order number used on more than one row warns every such row; the flag
     is counted before rows are split, so no copy of a repeated order is valid.
@@ -77,13 +70,28 @@ def validate(cleaned: DataFrame) -> DataFrame:
     with_mismatch = flagged.withColumn(
         "Revenue_Mismatch",
         F.coalesce(F.abs(F.col("Revenue_Difference")) > 0.01, F.lit(False)))
-    checked = (with_mismatch
-               .withColumns({"rejection_reason": rules.rejection_reason(),
-                             "warning_reason": rules.warning_reason(),
-                             "audit_note": rules.audit_note()})
-               .withColumn("Record_Status", rules.record_status()))
+    return (with_mismatch
+            .withColumns({"rejection_reason": rules.rejection_reason(),
+                          "warning_reason": rules.warning_reason(),
+                          "audit_note": rules.audit_note()})
+            .withColumn("Record_Status", rules.record_status()))
+
+
+def validate(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows -> 30 columns with reasons, notes, flags and Record_Status."""
     keep = [c for c in sales.LINEAGE if c in cleaned.columns]
-    return checked.select(*sales.CLEANED_COLUMNS, *sales.VALIDATION_COLUMNS, *keep)
+    return with_status(cleaned).select(*sales.CLEANED_COLUMNS, *sales.VALIDATION_COLUMNS, *keep)
+
+
+def valid_sales(raw: DataFrame) -> DataFrame:
+    """The repaired rows that a star built from ``raw`` would hold, without a Sales_ID.
+
+    For reports that need revenue and repair flags but no keys: the rows are
+    not numbered, which saves ordering the whole input.
+    """
+    base = materialize(_typed(raw), "typed")
+    repaired = materialize(_repaired(base, materialize), "repaired")
+    return with_status(repaired).where(F.col("Record_Status") == sales.VALID)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from ledgerlark.operators.standardize import flag_defects as flags
 from ledgerlark.operators.standardize import parse_dates, standardize_text as standardize
 from ledgerlark.operators.standardize import typed_sales
 from ledgerlark.plans import reference_sql
+from ledgerlark.session import materialize
 from ledgerlark.sources.tables import read_table
 
 RAW = "raw_sale_rows"
@@ -224,7 +225,7 @@ def describe_cleaned_revenue(spark: SparkSession, folder: str) -> DataFrame:
     figures drift from prices, units and discounts.
     """
     # Stored once: both revenues and all statistics read it.
-    cleaned = stages.materialize(stages.clean(raw_rows(spark, folder)), "cleaned")
+    cleaned = materialize(stages.clean(raw_rows(spark, folder)), "cleaned")
     parts = [quality.describe(cleaned.select(F.col(c).alias("v")), "v")
              .select(F.lit(c).alias("revenue"), "statistic", "value")
              for c in ("Original_Revenue", "Calculated_Revenue")]

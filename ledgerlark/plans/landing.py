@@ -46,7 +46,7 @@ def ingest_landing_files(spark: SparkSession, folder: str, out_path: str | None
 
 # Reference SQL (DuckDB, tables registered as views) for the jobs above.
 _WS = "||".join(f"chr({ord(ch)})" for ch in WHITESPACE_CHARS)
-_PARSED_CTE = f"""
+PARSED_CTE = f"""
 l AS (
   SELECT src_file, line_no, line, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r+$', '') AS clean
   FROM landing_lines
@@ -66,16 +66,16 @@ l AS (
   FROM p JOIN h USING (src_file) WHERE line_no <> 1 AND clean <> ''
 )"""
 
-LANDING_QUARANTINE_SQL = f"WITH {_PARSED_CTE} SELECT src_file, line_no, line, reason FROM d WHERE reason IS NOT NULL"
+LANDING_QUARANTINE_SQL = f"WITH {PARSED_CTE} SELECT src_file, line_no, line, reason FROM d WHERE reason IS NOT NULL"
 
-INGEST_LANDING_FILES_SQL = f"WITH {_PARSED_CTE} SELECT src_file, line_no, " + ", ".join(
+INGEST_LANDING_FILES_SQL = f"WITH {PARSED_CTE} SELECT src_file, line_no, " + ", ".join(
     f"nullif(fields[list_position(header, '{c}')], '') AS {c}" for c in sales.RAW_FIELDS
 ) + " FROM d WHERE reason IS NULL"
 
 _EXPECTED = "[" + ", ".join(f"'{c}'" for c in sales.RAW_FIELDS) + "]"
 
 LANDING_HEADER_MAP_SQL = f"""
-WITH {_PARSED_CTE}, e AS (
+WITH {PARSED_CTE}, e AS (
   SELECT src_file, unnest(fields) AS raw_header, generate_subscripts(fields, 1) AS position FROM p WHERE line_no = 1)
 SELECT src_file, CAST(position AS INTEGER) AS position, raw_header,
        replace(trim(raw_header, {_WS}), ' ', '_') AS column_name,

@@ -119,3 +119,29 @@ typed AS (
                  ELSE 'Valid' END AS Record_Status
   FROM status
 )"""
+
+
+def repaired_cte(table: str) -> str:
+    """CTE ``repaired``: every row of ``table`` with repaired measures, revenue and status."""
+    u, m, d = num("Units_Sold"), num("MRP"), num("Discount_Applied")
+    return f"""
+t0 AS (
+  SELECT *, {order_key('Order_ID')} AS k, {order_date('Order_Date')} AS od, {std_text('Product_Name')} AS product,
+         {std_text('Sales_Channel')} AS channel, CASE WHEN {u} > 0 THEN {u} END AS u0, {m} AS m0,
+         CASE WHEN {d} BETWEEN 0 AND 1 THEN {d} END AS d0 FROM {table}
+), gu AS (SELECT product, channel, median(u0) AS gu FROM t0 WHERE product IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+), gm AS (SELECT product, median(m0) AS gm FROM t0 WHERE product IS NOT NULL GROUP BY ALL
+), gd AS (SELECT channel, median(d0) AS gd FROM t0 WHERE channel IS NOT NULL GROUP BY ALL
+), t1 AS (
+  SELECT t0.*, coalesce(u0, gu) AS u1, coalesce(m0, gm) AS m1, coalesce(d0, gd) AS d1, count(*) OVER (PARTITION BY k) AS n
+  FROM t0 LEFT JOIN gu ON t0.product = gu.product AND t0.channel = gu.channel
+  LEFT JOIN gm ON t0.product = gm.product LEFT JOIN gd ON t0.channel = gd.channel
+), o AS (SELECT median(u1) AS ou, median(m1) AS om, median(d1) AS oid FROM t1
+), t2 AS (
+  SELECT t1.*, coalesce(u1, ou) AS units, coalesce(m1, om) AS price, coalesce(d1, oid) AS discount FROM t1, o
+), t3 AS (SELECT *, {calculated('units', 'price', 'discount')} AS net FROM t2
+), repaired AS (
+  SELECT *, u0 IS NULL OR m0 IS NULL OR d0 IS NULL AS was_repaired,
+         CASE WHEN od IS NULL OR net IS NULL OR coalesce(price <= 0, true) THEN 'Rejected'
+              WHEN n > 1 THEN 'Warning' ELSE 'Valid' END AS status FROM t3
+)"""

@@ -18,7 +18,7 @@ from ledgerlark.operators.duplicates import flag_duplicate_keys
 from ledgerlark.operators.reconcile import calculated_revenue
 from ledgerlark.plans import reference_sql
 from ledgerlark.plans.cleaning import raw_rows
-from ledgerlark.session import fresh_path
+from ledgerlark.session import fresh_path, materialize
 
 LINEAGE = list(sales.LINEAGE)
 
@@ -118,13 +118,13 @@ def late_rows_by_file(spark: SparkSession, folder: str, late_after_days: int = L
 
 def validate_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows with reasons, notes, flags and Record_Status (30 columns)."""
-    return stages.validate(stages.materialize(stages.clean(raw_rows(spark, folder)), "cleaned")).select(
+    return stages.validate(materialize(stages.clean(raw_rows(spark, folder)), "cleaned")).select(
         *sales.CLEANED_COLUMNS, *sales.VALIDATION_COLUMNS)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Seventeen (Metric, Count) rows over the validated rows."""
-    return quality.validation_report(stages.validate(stages.materialize(stages.clean(raw_rows(spark, folder)), "cleaned")))
+    return quality.validation_report(stages.validate(materialize(stages.clean(raw_rows(spark, folder)), "cleaned")))
 
 
 # Reference SQL (DuckDB, tables registered as views) for the jobs above.

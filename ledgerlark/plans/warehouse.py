@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import integrity, kpis
-from ledgerlark.operators.stages import materialize
-from ledgerlark.session import fresh_path
+from ledgerlark.session import fresh_path, materialize
 from ledgerlark.sources.files import read_csv
 from ledgerlark.sources.publish import publish_reports, publish_tables, read_published, version_path
 from ledgerlark.sources.tables import WAREHOUSE_TABLES, read_star, read_table
@@ -112,6 +111,11 @@ def product_line_gender_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.product_line_gender_revenue(read_star(spark, folder))
 
 
+def size_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each size in the units sold of every product and gender."""
+    return kpis.size_curve(read_star(spark, folder))
+
+
 def preview_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten facts by Sales_ID."""
     return kpis.preview(read_table(spark, folder, "wh_fact_sales"))
@@ -329,3 +333,9 @@ REPEATED_DIMENSION_KEYS_SQL = " UNION ALL ".join(
 STREAM_REGION_REVENUE_SQL = f"""
 SELECT r.Region, {_REV} AS revenue, {_PROFIT} AS profit, CAST(count(*) AS BIGINT) AS lines
 FROM wh_fact_sales f JOIN wh_dim_region r USING (Region_ID) GROUP BY r.Region"""
+
+SIZE_CURVE_SQL = """
+SELECT Product_Name, Gender_Category, Size, sum(Units_Sold) AS units,
+       CASE WHEN sum(sum(Units_Sold)) OVER g <> 0 THEN sum(Units_Sold) * 100 / sum(sum(Units_Sold)) OVER g END AS units_pct
+FROM wh_fact_sales JOIN wh_dim_product USING (Product_ID) GROUP BY Product_Name, Gender_Category, Size
+WINDOW g AS (PARTITION BY Product_Name, Gender_Category)"""

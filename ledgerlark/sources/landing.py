@@ -8,7 +8,7 @@ huge file does not end up in one task).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlark import sales
@@ -18,6 +18,23 @@ UNCLOSED_QUOTE = "unclosed quote"
 WRONG_FIELD_COUNT = "wrong field count"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines of the CSV files under ``path``: src_file, line_no and line.
+
+    Large files are read in blocks; each block numbers its own lines and adds
+    the lines of the file's earlier blocks.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+             .select(F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (lines.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines"))
+    within = Window.partitionBy("src_file", "_block").orderBy("_seq")
+    return (lines.join(starts, ["src_file", "_block"])
+            .select("src_file", (F.col("_before") + F.row_number().over(within)).alias("line_no"), "line"))
+
+
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and trailing carriage returns."""
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r+$", "")

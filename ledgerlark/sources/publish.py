@@ -2,8 +2,10 @@
 
 Each publication writes every table under a new, never-reused version folder
 and only then appends one row to a version log.  Readers resolve the latest
-logged version and read that version's folders, which no later run touches:
-a reader sees all old tables or all new ones, whatever fails in between.
+logged version and read the folders it names, which no later run touches:
+a reader sees all old tables or all new ones, whatever fails in between.  A
+version may name folders of earlier ones too, so a batch is appended by
+writing its own rows only.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ LOG = "_versions"
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
-    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
 ])
 
 
@@ -43,20 +45,42 @@ def write_version_table(spark: SparkSession, df: DataFrame, root: str, version:
     return spark.read.parquet(path)
 
 
-def commit_version(spark: SparkSession, root: str, version: str, names: list[str]) -> None:
-    """Make ``version`` the current one: readers switch to all its tables at once."""
+def commit_version(spark: SparkSession, root: str, version: str, tables: dict[str, list[str]]) -> None:
+    """Make ``version`` the current one: readers switch to all its tables at once.
+
+    ``tables`` maps each table to the folders that hold its rows.
+    """
     entry = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(names))], LOG_SCHEMA)
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tables)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
 
 
+def append_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                  replace: tuple[str, ...] = ()) -> str:
+    """Add rows to the current version's tables as one new version.
+
+    Only the new rows are written; columns take the types the table has.
+    Tables named in ``replace``, and new ones, hold just the given rows.
+    """
+    version = new_version()
+    paths = table_paths(spark, root)
+    for name, df in tables.items():
+        earlier = [] if name in replace else paths.get(name, [])
+        if earlier:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in spark.read.parquet(*earlier).schema])
+        write_version_table(spark, df, root, version, name)
+        paths[name] = [*earlier, version_path(root, version, name)]
+    commit_version(spark, root, version, paths)
+    return version
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    version: str | None = None) -> str:
     """Write ``tables`` as version ``version`` under ``root`` and commit it last."""
     version = version or new_version()
     for name, df in tables.items():
         write_version_table(spark, df, root, version, name)
-    commit_version(spark, root, version, list(tables))
+    commit_version(spark, root, version, {name: [version_path(root, version, name)] for name in tables})
     return version
 
 
@@ -70,7 +94,7 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], root: st
     version = version or new_version()
     for name, df in reports.items():
         write_csv(df, version_path(root, version, name))
-    commit_version(spark, root, version, list(reports))
+    commit_version(spark, root, version, {name: [version_path(root, version, name)] for name in reports})
     return version
 
 
@@ -87,9 +111,15 @@ def current_version(spark: SparkSession, root: str) -> str:
     return row[0]
 
 
+def table_paths(spark: SparkSession, root: str, version: str | None = None) -> dict[str, list[str]]:
+    """The folders of each table in the current (or the given) version (one log row read on the driver)."""
+    version = version or current_version(spark, root)
+    return dict(versions(spark, root).where(F.col("version") == version).first()["tables"])
+
+
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
     """Read table ``name`` of the current (or the given) version."""
-    return spark.read.parquet(f"{root}/v={version or current_version(spark, root)}/{name}")
+    return spark.read.parquet(*table_paths(spark, root, version)[name])
 
 
 def publish_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str, schema: str,
@@ -98,8 +128,8 @@ def publish_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str, sc
 
     Tables are written as new ``<schema>.<name>_<version>`` tables; one row
     is then appended to ``<schema>.star_versions`` naming the version.
-    Readers use the newest logged version (views over the log keep reader
-    SQL unchanged); no existing table is dropped or overwritten.
+    Readers look up the newest logged version and query its tables; no
+    existing table is dropped or overwritten.
     """
     version = version or new_version()
     suffix = version.replace("-", "_").lower()

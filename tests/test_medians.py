@@ -4,6 +4,7 @@ import statistics
 import numpy as np
 
 from ledgerlark.operators.medians import exact_median, exact_quantiles
+from ledgerlark.operators.numbering import ordered_ranges
 
 
 def rows_with_hot_group():
@@ -28,25 +29,18 @@ def expected_medians(rows):
     return out
 
 
-def test_grouped_medians_by_value_are_exact(spark):
+def test_group_medians_are_exact(spark):
     rows = rows_with_hot_group()
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", by_range=False).collect()}
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v").collect()}
     assert got == expected_medians(rows)
 
 
-def test_range_bucketed_group_medians_are_exact(spark):
-    rows = rows_with_hot_group()
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", by_range=True, buckets=7).collect()}
-    assert got == expected_medians(rows)
-
-
-def test_column_median_is_exact_with_few_buckets(spark):
+def test_column_median_is_exact(spark):
     rows = rows_with_hot_group()
     df = spark.createDataFrame(rows, "g string, v double")
     vals = [v for _, v in rows if v is not None]
-    got = exact_median(df, [], "v", buckets=3).first()
+    got = exact_median(df, [], "v").first()
     assert (got["n"], got["median"]) == (len(vals), statistics.median(vals))
 
 
@@ -71,6 +65,19 @@ def test_quantiles_match_numpy(spark):
     vals = [round(rnd.uniform(0, 1000), 2) for _ in range(2001)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    row = exact_quantiles(df, [], "v", probs, buckets=16).first()
+    row = exact_quantiles(df, [], "v", probs).first()
     for i, p in enumerate(probs):
         assert abs(row[f"q{i}"] - float(np.quantile(vals, p))) < 1e-9
+
+
+def test_one_outlier_leaves_the_values_spread_over_ranges(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(4000)] + [(1e12,)], "v double")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        sizes = [r["count"] for r in ordered_ranges(df, ["v"]).groupBy("_range").count().collect()]
+        assert exact_median(df, [], "v").first()["median"] == 2000.0
+    finally:
+        spark.conf.set(setting, before)
+    assert max(sizes) < 1500
