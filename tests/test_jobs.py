@@ -11,7 +11,7 @@ from ledgerlark.functions.numbers import order_key, parse_number
 from ledgerlark.functions.text import standard_text
 from ledgerlark.operators import kpis
 from ledgerlark.plans import cleaning, etl, profiling, validation, warehouse
-from ledgerlark.sources.publish import read_published
+from ledgerlark.sources.publish import read_published, table_paths
 from ledgerlark.sources.tables import read_star
 
 SELECTION = dict(years=(2024, 2025), regions=("Mumbai", "Pune", "Hyderabad"), channels=("Online",))
@@ -75,9 +75,12 @@ def test_cleaning_report_labels_and_counts(spark, small_dir, reports):
                            "Original missing units", "Original invalid units", "Original missing MRP",
                            "Original missing discount", "Original invalid discount", "Missing or invalid dates",
                            "Revenue mismatches"]
-    flags = {r["Units_Was_Missing"] for r in cleaning.flag_defects(spark, small_dir).collect()}
-    assert clean["Total rows"] == raw(spark, small_dir).count() and flags <= {True, False}
-    assert clean["Duplicate full rows"] >= 0
+    assert clean["Total rows"] == raw(spark, small_dir).count()
+    flags = cleaning.flag_defects(spark, small_dir)
+    assert clean["Original missing units"] == flags.where("Units_Was_Missing").count() > 0
+    assert clean["Original invalid discount"] == flags.where("Discount_Was_Invalid").count() > 0
+    # A file delivered twice repeats its lines, so copies exist.
+    assert clean["Duplicate full rows"] > 0
 
 
 def test_validation_report_statuses_add_up(reports):
@@ -92,12 +95,12 @@ def test_validation_report_statuses_add_up(reports):
 
 def test_sales_etl_publishes_the_valid_rows(spark, small_dir, scratch_dir):
     facts = etl.run_sales_etl(spark, small_dir, scratch_dir)
-    valid = spark.read.parquet(f"{scratch_dir}/stage/validated").where(F.col("Record_Status") == sales.VALID)
-    assert facts.count() == valid.count()
+    valid = read_published(spark, scratch_dir, "validated_sales").where(F.col("Record_Status") == sales.VALID)
+    assert facts.count() == valid.count() > 0
     assert facts.columns == list(sales.FACT_COLUMNS)
-    regions = read_published(spark, f"{scratch_dir}/warehouse", "dim_region")
+    regions = read_published(spark, scratch_dir, "dim_region")
     assert regions.count() == valid.select("Region").distinct().count()
-    audit = spark.read.option("header", True).csv(f"{scratch_dir}/reports/audit")
+    audit = spark.read.option("header", True).csv(table_paths(spark, scratch_dir)["audit_report"])
     assert audit.count() == 16
 
 
