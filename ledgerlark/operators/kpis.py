@@ -49,6 +49,23 @@ def _profit() -> Column:
     return money_total("Profit").cast("double").alias("profit")
 
 
+def _orders(fact: DataFrame) -> Column:
+    """Order lines: counted on facts, added up on :func:`daily_cells`."""
+    lines = F.coalesce(F.sum("orders"), F.lit(0)) if "orders" in fact.columns else F.count("Order_ID")
+    return lines.cast("long").alias("orders")
+
+
+def daily_cells(fact: DataFrame) -> DataFrame:
+    """Revenue, profit and order lines per day, region and channel.
+
+    Stands in for the facts in queries that need no product, so several of
+    them share one pass over the facts.
+    """
+    return fact.groupBy("Date_ID", "Region_ID", "Channel_ID").agg(
+        money_total("Calculated_Revenue").alias("Calculated_Revenue"), money_total("Profit").alias("Profit"),
+        F.count("Order_ID").alias("orders"))
+
+
 def selection(column: str, values: Sequence | None) -> Column:
     """Filter for one dashboard selection.
 
@@ -135,7 +152,7 @@ def _selected_facts(star: Star, years=None, regions=None, channels=None) -> Data
 def filtered_kpis(star: Star, years=None, regions=None, channels=None) -> DataFrame:
     """Totals of revenue, profit and order lines under all three selections."""
     return (_selected_facts(star, years, regions, channels)
-            .agg(_revenue(), _profit(), F.count("Order_ID").alias("orders")))
+            .agg(_revenue(), _profit(), _orders(star.fact)))
 
 
 def revenue_by_region(star: Star, years=None) -> DataFrame:

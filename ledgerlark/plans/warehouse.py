@@ -8,6 +8,8 @@ given) and return the computed result.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,22 +182,23 @@ def dashboard_refresh(spark: SparkSession, folder: str, years=None, regions=None
     shares), ``month`` (month-of-year revenue) and ``top_product``.
     """
     star = read_star(spark, folder)
+    daily = replace(star, fact=materialize(kpis.daily_cells(star.fact), "daily-cells"))
     null_d, null_l = F.lit(None).cast("double"), F.lit(None).cast("long")
     parts = [
         kpis.filter_options(star).select(F.concat(F.lit("option:"), "dimension").alias("section"),
                                          F.col("value").alias("item"), null_d.alias("revenue"),
                                          null_d.alias("profit"), null_l.alias("orders"),
                                          null_d.alias("share_pct")),
-        kpis.filtered_kpis(star, years, regions, channels).select(
+        kpis.filtered_kpis(daily, years, regions, channels).select(
             F.lit("totals").alias("section"), F.lit(None).cast("string").alias("item"), "revenue", "profit",
             "orders", null_d.alias("share_pct")),
-        kpis.revenue_by_region(star, chart_years).select(
+        kpis.revenue_by_region(daily, chart_years).select(
             F.lit("region").alias("section"), F.col("Region").alias("item"), "revenue",
             null_d.alias("profit"), null_l.alias("orders"), null_d.alias("share_pct")),
-        kpis.channel_share(star, chart_years).select(
+        kpis.channel_share(daily, chart_years).select(
             F.lit("channel").alias("section"), F.col("Sales_Channel").alias("item"), "revenue",
             null_d.alias("profit"), null_l.alias("orders"), "share_pct"),
-        kpis.month_of_year_revenue(star).select(
+        kpis.month_of_year_revenue(daily).select(
             F.lit("month").alias("section"), F.col("Month_Name").alias("item"), "revenue",
             null_d.alias("profit"), null_l.alias("orders"), null_d.alias("share_pct")),
         kpis.top_products(star).select(

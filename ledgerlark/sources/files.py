@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlark import sales
-
 # How reports write a missing value, so that it differs from an empty text.
 NULL_TEXT = r"\N"
 
@@ -31,22 +29,6 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in sales.RAW_FIELDS])
-
-
-def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Read sale CSV files with a fixed all-text schema and no type inference.
-
-    Each row keeps the file it came from (``src_file``) and ``_row_order``,
-    which grows with the row's position in its file: the split's start
-    offset, then the row's place in the split.  Ordering by
-    (src_file, _row_order) gives file order however the files are split.
-    """
-    return (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-            .withColumn("src_file", F.col("_metadata.file_path"))
-            .withColumn("_row_order", F.struct(F.col("_metadata.file_block_start").alias("block"),
-                                               F.monotonically_increasing_id().alias("seq"))))
-
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write a new CSV folder with a header; reports go to one file.

@@ -139,3 +139,12 @@ def parse_lines(lines: DataFrame, header_table: DataFrame | None = None,
     """Landing lines as (raw sale rows, quarantined lines); empty lines and headers give neither."""
     parsed = parsed_lines(lines, header_table, fields)
     return good_rows(parsed, fields), damaged_lines(parsed)
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw sale rows of the CSV files under ``path``, their fields found by header name.
+
+    All fields are text, without type inference.  Use :func:`read_lines` with
+    :func:`parse_lines` to keep the damaged lines as well.
+    """
+    return good_rows(parsed_lines(read_lines(spark, path)))

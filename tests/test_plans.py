@@ -24,6 +24,16 @@ def test_no_python_in_plans(spark, small_dir, job):
     assert "CartesianProduct" not in plan
 
 
+@pytest.mark.parametrize("job", [profiling.approx_top_products, profiling.global_price_median])
+def test_stored_counts_replace_a_second_scan_of_the_rows(spark, small_dir, job):
+    assert "raw_sale_rows" not in physical(job(spark, small_dir))
+
+
+def test_dashboard_reads_the_facts_only_for_top_products(spark, small_dir):
+    plan = physical(warehouse.dashboard_refresh(spark, small_dir, years=(2024,)))
+    assert len(re.findall(r"FileScan parquet [^\n]*wh_fact_sales", plan)) == 1
+
+
 def test_fact_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical(warehouse.kpis.total_revenue(spark.read.parquet(f"{small_dir}/wh_fact_sales.parquet")))
     assert re.search(r"ReadSchema: struct<Calculated_Revenue:double>", plan)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.operators.standardize import normalize_headers
-from ledgerlark.sources.files import load_table, read_sales_csv, save_table, write_parquet
+from ledgerlark.sources.files import load_table, save_table, write_parquet
+from ledgerlark.sources.landing import read_sales_csv
 from ledgerlark.sources.publish import (current_version, publish_reports, publish_tables, read_published,
                                         version_path, versions)
 
@@ -16,14 +17,15 @@ def test_sales_csv_reads_text_in_file_order(spark, scratch_dir):
     # their padding and missing tokens.
     os.makedirs(f"{scratch_dir}/in")
     with open(f"{scratch_dir}/in/a.csv", "w") as fh:
-        fh.write(",".join(sales.RAW_FIELDS) + "\n")
+        # The last two columns stand in another order than usual.
+        fh.write(",".join([*sales.RAW_FIELDS[:-2], "Profit", " Region "]) + "\n")
         for i in range(5):
-            fh.write(f"{i}, Men ,Running,\"Glide, Pro\",M,NA,100,0.1,0,2024-01-0{i + 1},Online,Pune,1\n")
+            fh.write(f"{i}, Men ,Running,\"Glide, Pro\",M,NA,100,0.1,0,2024-01-0{i + 1},Online,1,Pune\n")
     df = read_sales_csv(spark, f"{scratch_dir}/in")
-    rows = df.orderBy("src_file", "_row_order").collect()
+    rows = df.orderBy("src_file", "line_no").collect()
     assert [r["Order_ID"] for r in rows] == ["0", "1", "2", "3", "4"]
     assert rows[0]["Gender_Category"] == " Men " and rows[0]["Product_Name"] == "Glide, Pro"
-    assert rows[0]["Units_Sold"] == "NA"
+    assert (rows[0]["Units_Sold"], rows[0]["Region"], rows[0]["line_no"]) == ("NA", "Pune", 2)
     assert dict(df.dtypes)["Units_Sold"] == "string"
 
 
