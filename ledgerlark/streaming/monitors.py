@@ -39,13 +39,13 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _run(stream: DataFrame, work: str, name: str) -> None:
+def _run(stream: DataFrame, work: str, name: str, keys: list[str]) -> None:
     spark = stream.sparkSession
     if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
         spark.conf.set(STATE_STORE_KEY, STATE_STORE)
     query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", f"{work}/checkpoint")
-             .foreachBatch(changelog_writer(f"{work}/changes"))
+             .foreachBatch(changelog_writer(f"{work}/changes", keys))
              .trigger(availableNow=True)
              .queryName(f"{name}_{abs(hash(work)) % 10_000_000}")
              .start())
@@ -58,7 +58,7 @@ def audit_counts(spark: SparkSession, source: str, work: str, files_per_batch: i
     State: rows and check hits per order key, so order numbers repeated in
     different batches still count as duplicates.
     """
-    _run(audit_key_counts(_read(spark, source, RAW_STREAM_SCHEMA, files_per_batch)), work, "audit_counts")
+    _run(audit_key_counts(_read(spark, source, RAW_STREAM_SCHEMA, files_per_batch)), work, "audit_counts", ["_key"])
     return audit_from_key_counts(latest_per_key(spark, f"{work}/changes", ["_key"]))
 
 
@@ -68,7 +68,7 @@ def duplicate_orders(spark: SparkSession, source: str, work: str, files_per_batc
     per_key = (stream.groupBy(order_key("Order_ID").alias("order_key"))
                .agg(F.count(F.lit(1)).alias("rows"), F.min("src_file").alias("first_file"),
                     F.max("src_file").alias("last_file")))
-    _run(per_key, work, "duplicate_orders")
+    _run(per_key, work, "duplicate_orders", ["order_key"])
     return latest_per_key(spark, f"{work}/changes", ["order_key"]).where(F.col("rows") > 1)
 
 
@@ -90,7 +90,7 @@ def daily_raw_revenue(spark: SparkSession, source: str, work: str, files_per_bat
                .groupBy("order_date")
                .agg(F.count(F.lit(1)).alias("rows"), F.count("_value").alias("revenue_rows"),
                     F.sum("_rev").alias("_sum"), F.sum("_rest").alias("_rest")))
-    _run(per_day, work, "daily_raw_revenue")
+    _run(per_day, work, "daily_raw_revenue", ["order_date"])
     latest = latest_per_key(spark, f"{work}/changes", ["order_date"])
     total = F.coalesce(F.col("_sum").cast("double") + F.col("_rest"), F.col("_sum").cast("double"), F.col("_rest"))
     return latest.select("order_date", "rows", "revenue_rows", total.alias("revenue"))
@@ -115,7 +115,7 @@ def region_revenue(spark: SparkSession, source: str, regions: DataFrame, work: s
                   .groupBy("Region")
                   .agg(money_total("Calculated_Revenue").alias("_rev"), money_total("Profit").alias("_profit"),
                        F.count(F.lit(1)).alias("lines")))
-    _run(per_region, work, "region_revenue")
+    _run(per_region, work, "region_revenue", ["Region"])
     latest = latest_per_key(spark, f"{work}/changes", ["Region"])
     return latest.select("Region", F.col("_rev").cast("double").alias("revenue"),
                          F.col("_profit").cast("double").alias("profit"), "lines")

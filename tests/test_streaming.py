@@ -9,7 +9,7 @@ from ledgerlark.functions.numbers import order_key
 from ledgerlark.operators.quality import audit_report
 from ledgerlark.sources import landing
 from ledgerlark.streaming import ingest, monitors
-from ledgerlark.streaming.changelog import read_changelog, write_batch
+from ledgerlark.streaming.changelog import changelog_writer, latest_per_key, read_changelog, snapshots_path, write_batch
 
 
 def split_into_files(table_path, out_dir, key, parts, start=0):
@@ -82,3 +82,16 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     write_batch(rows, path, 0)
     write_batch(rows.limit(1), path, 1)
     assert read_changelog(spark, path).count() == 3
+
+
+def test_snapshots_stand_in_for_the_batches_before_them(spark, scratch_dir):
+    path = f"{scratch_dir}/log"
+    write = changelog_writer(path, ["k"], snapshot_every=2)
+    batches = [[("a", 1), (None, 1)], [("b", 1)], [("a", 2)], [(None, 3)], [("b", 5)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+        if i == 3:
+            write(spark.createDataFrame(rows, "k string, v long"), i)  # replayed after a restart
+    assert rows_of(latest_per_key(spark, path, ["k"])) == [("", "3"), ("a", "2"), ("b", "5")]
+    # Only the newest snapshot and later batches are read.
+    assert read_changelog(spark, snapshots_path(path)).where("batch_id = 3").count() == 3
