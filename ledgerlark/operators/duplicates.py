@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark import sales
 from ledgerlark.functions.numbers import order_key
+from ledgerlark.session import materialize
 
 
 def with_order_key(df: DataFrame, source: str = "Order_ID", name: str = "order_key") -> DataFrame:
@@ -18,17 +19,18 @@ def flag_duplicate_keys(df: DataFrame, key: str, count_name: str = "order_rows",
                         flag_name: str = "Duplicate_Order_ID") -> DataFrame:
     """Add the number of rows sharing each row's key and a repeat flag.
 
-    The counts are a partial aggregation (combined on the map side) joined
-    back on the key, not a window: a window would put every row of a hot key
-    in one task, while adaptive execution splits a skewed join.  Null keys
-    count as one key.
+    The counts are a partial aggregation (combined on the map side), not a
+    window, which would put every row of a hot key in one task.  Only repeated
+    keys are stored and joined back: while they are few, the planner sends them
+    to the rows instead of moving every row.  Null keys count as one key.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    joined = df.alias("_rows").join(counts.alias("_counts"),
+    repeated = materialize(counts.where(F.col(count_name) > 1), "repeated-keys")
+    joined = df.alias("_rows").join(repeated.alias("_counts"),
                                     F.col(f"_rows.{key}").eqNullSafe(F.col(f"_counts.{key}")), "left")
-    cols = [F.col(f"_rows.{c}") for c in df.columns] + [F.col(f"_counts.{count_name}")]
-    return (joined.select(*cols)
-            .withColumn(flag_name, F.coalesce(F.col(count_name) > 1, F.lit(False))))
+    count = F.col(f"_counts.{count_name}")
+    return joined.select(*[F.col(f"_rows.{c}") for c in df.columns],
+                         F.coalesce(count, F.lit(1)).cast("long").alias(count_name), count.isNotNull().alias(flag_name))
 
 
 def duplicate_counts(df: DataFrame, key: str, fields=sales.RAW_FIELDS) -> DataFrame:

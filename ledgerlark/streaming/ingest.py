@@ -3,7 +3,8 @@
 Every micro-batch (files in any order and grouping) is handled by one
 ``foreachBatch`` call that writes only under its own batch id:
 
-* header lines go to ``headers/batch_id=<n>``;
+* header lines go to ``headers/batch_id=<n>``, with a snapshot every so many
+  batches; a file delivered again replaces its header, so no line counts twice;
 * data lines whose file header is known (from this or an earlier batch) are
   parsed into ``raw_sale_rows/batch_id=<n>`` or ``quarantine/batch_id=<n>``;
 * data lines whose header has not arrived yet wait in
@@ -24,12 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.sources import landing
-from ledgerlark.streaming.changelog import BATCH, read_batch, read_changelog, run_until_caught_up, write_batch
-
-HEADER_SCHEMA = T.StructType([
-    T.StructField("src_file", T.StringType()),
-    T.StructField("_header", T.ArrayType(T.StringType())),
-])
+from ledgerlark.streaming.changelog import (BATCH, changelog_writer, latest_per_key, read_batch, read_changelog,
+                                            run_until_caught_up, write_batch)
 
 LINE_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
@@ -39,11 +36,12 @@ LINE_SCHEMA = T.StructType([
 
 
 def _process(spark: SparkSession, work: str):
+    write_headers = changelog_writer(f"{work}/headers", ["src_file"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         header_lines = batch.where(F.col("line_no") == 1)
-        write_batch(landing.headers(header_lines), f"{work}/headers", batch_id)
-        known = (read_changelog(spark, f"{work}/headers", HEADER_SCHEMA)
-                 .where(F.col(BATCH) <= batch_id).drop(BATCH))
+        write_headers(landing.headers(header_lines), batch_id)
+        known = latest_per_key(spark, f"{work}/headers", ["src_file"])
 
         waiting = _latest_pending(spark, work, batch_id)
         lines = batch.where(F.col("line_no") != 1).unionByName(waiting)

@@ -29,6 +29,12 @@ def test_stored_counts_replace_a_second_scan_of_the_rows(spark, small_dir, job):
     assert "raw_sale_rows" not in physical(job(spark, small_dir))
 
 
+def test_repeated_orders_are_sent_to_the_rows(spark, small_dir):
+    plan = physical(validation.flag_duplicate_orders(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_dashboard_reads_the_facts_only_for_top_products(spark, small_dir):
     plan = physical(warehouse.dashboard_refresh(spark, small_dir, years=(2024,)))
     assert len(re.findall(r"FileScan parquet [^\n]*wh_fact_sales", plan)) == 1

@@ -75,6 +75,16 @@ def test_stream_ingest_waits_for_headers_and_matches_batch(spark, small_dir, scr
     assert again.count() == streamed.count()
 
 
+def test_a_file_delivered_again_adds_its_lines_once_per_delivery(spark, scratch_dir):
+    # Made-up landing lines; the same file arrives in two batches.
+    src, work = f"{scratch_dir}/src", f"{scratch_dir}/work"
+    lines = [("a.csv", 1, "Order_ID,Region"), ("a.csv", 2, "7,Pune"), ("a.csv", 3, "8,Mumbai")]
+    for delivery in (1, 2):
+        spark.createDataFrame(lines, ingest.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = ingest.ingest_stream(spark, src, work).select("line_no", "Order_ID", "Region")
+        assert rows_of(got) == sorted([("2", "7", "Pune"), ("3", "8", "Mumbai")] * delivery)
+
+
 def test_replayed_batch_counts_once(spark, scratch_dir):
     path = f"{scratch_dir}/log"
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
