@@ -82,10 +82,7 @@ def patience_align(text: list[bytes], template: list[bytes]) -> list[tuple[int,
 
 
 def _windows(words: list[bytes], template: list[bytes], least: float) -> Iterator[tuple[int, int]]:
-    """Stretches of the text, at most twice as long as the template, that hold enough of its words.
-
-    A stretch ends where a gap as long as the template has none of its words.
-    """
+    """Stretches of the text, at most twice as long as the template, that hold enough of its words."""
     vocabulary = set(template)
     places = [i for i, w in enumerate(words) if w in vocabulary]
     needed = least * len(template)

@@ -199,7 +199,6 @@ def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     found = discover(scanned, learn_patterns(scanned)).withColumnRenamed("doc_id", "found_id")
     rows = docs.withColumn("__content", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     same = (F.col("__content") == F.col("content")) & F.col(doc_id).eqNullSafe(F.col("found_id"))
-    cleaned = F.col(text)
     rows = rows.join(found.withColumnRenamed("found", "__found"), same, "left").drop("content", "found_id", "__content")
     context = F.coalesce(F.transform("__found", lambda span: span["value"]), F.array().cast("array<string>"))
     for kind in KINDS:
