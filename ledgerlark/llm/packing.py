@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -34,18 +35,38 @@ from ledgerlark.llm.common import stored
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of this much white space are split off first: the pattern needs memory for each of their characters.
+LONG_RUN = 10_000
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANKS = re.compile(rf"{BLANK}(?<!{BLANK}{BLANK}){BLANK}{{{LONG_RUN - 1},}}+")
 END_ID = 2
 
 
-def load_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of 50,257 ids stored in ``folder``.
+class ByteTokenizer:
+    """The byte-level vocabulary stored in ``folder``.
 
     tiktoken gives the same ids as the vocabulary's ``tokenizers`` file several
     times faster.  Special tokens written in a text are ordinary text.
     """
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.words = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.blanks = tiktoken.Encoding("byte_bpe_50k_blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text of any length."""
+        if len(text) < LONG_RUN:
+            return self.words.encode_ordinary(text)
+        ids, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The last blank before a word belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            ids += self.words.encode_ordinary(text[start:run.start()])
+            ids += self.blanks.encode_ordinary(text[run.start():end])
+            start = end
+        return ids + self.words.encode_ordinary(text[start:])
 
 
 def cut_points(total: int, size: int) -> list[int]:
@@ -62,11 +83,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = 1024, with_ids
     one piece of one token.
     """
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+        tokenizer = ByteTokenizer(tokenizer_dir)
         for batch in batches:
             rows = []
             for key, value in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*tokenizer.encode_ordinary(value or ""), END_ID], "<u4")
+                ids = np.array([*tokenizer.encode(value or ""), END_ID], "<u4")
                 starts = cut_points(len(ids), size)
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     part = ids[start:end]

@@ -82,6 +82,18 @@ def test_packing_round_trip(spark):
         assert all(length == size for _, _, length, _, _ in pieces[1:])
 
 
+def test_tokens_around_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer, expected = packing.ByteTokenizer(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    expected.encode_special_tokens = True
+    n = packing.LONG_RUN
+    for run in (" " * n, " " * (n - 1), "\n" * (n + 1), " \u3000\t" * n, " " * n + "\x1c" + " " * n):
+        for text in (run, f"a{run}", f"{run}b", f"a {run}b!{run}1{run}\n'll", f"a{run}\n"):
+            assert tokenizer.encode(text) == expected.encode(text, add_special_tokens=False).ids
+    for text in (f"a{' ' * 3_000_000}b", "\n" * 3_000_000):
+        assert tokenizer.encode(text) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_page_rules_and_aliases(spark):
     urls = ["https://www.Example.com/en/1", "http://m.example.com/en/1?q", "http://x.net/fr/a#t", "http://x.net/de/a", "http://y.org/1",
             "http://y.org/2", "http://z.org", None, "no address", "http://example.com.evil.org/en/", "http://y.org/3"]
