@@ -39,6 +39,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONG_RUN = 10_000
 BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 LONG_BLANKS = re.compile(rf"{BLANK}(?<!{BLANK}{BLANK}){BLANK}{{{LONG_RUN - 1},}}+")
+#: Texts on either side of this token are tokenized on their own.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 END_ID = 2
 
 
@@ -46,7 +48,7 @@ class ByteTokenizer:
     """The byte-level vocabulary stored in ``folder``.
 
     tiktoken gives the same ids as the vocabulary's ``tokenizers`` file several
-    times faster.  Special tokens written in a text are ordinary text.
+    times faster.  ``<|endoftext|>`` written in a text is one token, as there.
     """
 
     def __init__(self, folder: str):
@@ -57,6 +59,14 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text of any length."""
+        first, *others = text.split(SPECIAL)
+        ids = self._encode_part(first)
+        for part in others:
+            ids.append(SPECIAL_ID)
+            ids += self._encode_part(part)
+        return ids
+
+    def _encode_part(self, text: str) -> list[int]:
         if len(text) < LONG_RUN:
             return self.words.encode_ordinary(text)
         ids, start = [], 0

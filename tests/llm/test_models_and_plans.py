@@ -73,7 +73,6 @@ def test_packing_round_trip(spark):
     total = sum(r["length"] for r in rows)
     assert len(by_sequence) <= 1.05 * total / size + 1
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     sequences = {r["sequence_id"]: r["ids"] for r in packing.fill_sequences(docs, packed, folder, size).collect()}
     for i, text in enumerate(texts):
         pieces = sorted((r["piece"], r["start"], r["length"], r["sequence_id"], r["offset"]) for r in rows if r["doc_id"] == i)
@@ -85,7 +84,6 @@ def test_packing_round_trip(spark):
 def test_tokens_around_long_white_space():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer, expected = packing.ByteTokenizer(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    expected.encode_special_tokens = True
     n = packing.LONG_RUN
     for run in (" " * n, " " * (n - 1), "\n" * (n + 1), " \u3000\t" * n, " " * n + "\x1c" + " " * n):
         for text in (run, f"a{run}", f"{run}b", f"a {run}b!{run}1{run}\n'll", f"a{run}\n"):
@@ -94,6 +92,15 @@ def test_tokens_around_long_white_space():
         assert tokenizer.encode(text) == expected.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_in_a_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer, expected = packing.ByteTokenizer(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert tokenizer.encode("a <|endoftext|> b") == [64, 220, 50256, 275]
+    mark, blanks = "<|endoftext|>", " " * packing.LONG_RUN
+    for text in (mark, mark * 3, f"a  {mark}  b\n{mark}", f"a{blanks}{mark}{blanks}b", "<|endoftext|", f"<{mark}>"):
+        assert tokenizer.encode(text) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_page_rules_and_aliases(spark):
     urls = ["https://www.Example.com/en/1", "http://m.example.com/en/1?q", "http://x.net/fr/a#t", "http://x.net/de/a", "http://y.org/1",
             "http://y.org/2", "http://z.org", None, "no address", "http://example.com.evil.org/en/", "http://y.org/3"]
