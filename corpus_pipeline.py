@@ -19,29 +19,48 @@ from ledgerlark.llm.packing import pack_documents
 from ledgerlark.llm.personal_data import redact
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, with their columns in order."""
-    return docs.join(ids.distinct(), "doc_id", "left_semi").select(*docs.columns)
+#: Names each row from the first stage on: ``doc_id`` may be missing or shared by different texts.
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own in ``corpus_row``, stored so that it never changes."""
+    if ROW in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose key is in ``rows``, with their columns in order."""
+    return docs.join(rows, ROW, "left_semi").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` becomes the language found."""
-    model = train_language_model(docs)
-    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
-    named = found.groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("found"))
-    return docs.join(named, "doc_id").withColumn("lang", F.col("found")).select(*docs.columns)
+    docs = _numbered(docs)
+    model = train_language_model(docs, doc_id=ROW)
+    found = identify_languages(docs, model, doc_id=ROW).filter(F.col("lang_pred") != UNDETERMINED)
+    named = found.select(F.col("doc_id").alias(ROW), F.col("lang_pred").alias("found"))
+    return docs.join(named, ROW).withColumn("lang", F.col("found")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    return _keep(docs.dropDuplicates(["doc_id"]), groups.filter("doc_id = component_id").select("doc_id"))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A document without an id is kept only if none of its group has one.
+    """
+    docs = _numbered(docs)
+    groups = near_duplicates(docs, shingle_words=3, max_bits=3, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return _keep(docs, first.select(f"first.{ROW}"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item."""
-    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _keep(docs, found.filter(F.size("ranges") == 0).select("doc_id"))
+    docs = _numbered(docs)
+    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id=ROW)
+    return _keep(docs, found.filter(F.size("ranges") == 0).select(F.col("doc_id").alias(ROW)))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
