@@ -48,8 +48,10 @@ KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]",
          lambda value: F.length(_digits(value)).between(9, 15)),
 )
-#: Tokens with a digit may be identifiers of a form not listed above.
-TOKEN = r"(?<![A-Za-z0-9_@.+-])[A-Za-z_@.+-]*+[0-9][A-Za-z0-9_@+-]*+(?:[.][A-Za-z0-9_@+-]++)?"
+#: Tokens with a digit may be identifiers of a form not listed above.  Groups of digits that follow, joined by up to
+#: three blanks, dots, hyphens or brackets, belong to the token, and so does a bracket around its first group.
+TOKEN = (r"(?<![A-Za-z0-9_@.+-])(?:[(](?=[0-9 ]{1,8}[)][ .-]{0,2}[0-9]))?[A-Za-z_@.+-]*+[0-9][A-Za-z0-9_@+ ().-]*?"
+         r"(?![A-Za-z0-9_@+-]|[.][A-Za-z_@+-]|[ ().-]{1,3}[0-9]++(?![A-Za-z_@]))")
 CHUNK = 256
 
 SPANS = "array<struct<start:long,end:long,value:string,before:string>>"

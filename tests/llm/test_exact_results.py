@@ -44,6 +44,22 @@ def test_context_reveals_identifiers_of_unknown_form(spark):
     assert redacted[10] == texts[10]
 
 
+def test_context_reveals_grouped_numbers(spark):
+    # Made-up contacts and cards; no grouped number below has a known form.
+    texts = ([f"please call +49 30 555{i:04d} today" for i in range(9)] + [f"my card 4111 1111 1111 1111 {'x' * i}" for i in range(2)]
+             + ["my card 5500 0000 0000 0004", "my card 4012888888881881"])
+    hidden = ["555 0199", "(030) 555-0199", "030 (555) 01.99", "555.0199", "55 5 01 99", "DE89 3704 0044 0532 0130 00", "5550199"]
+    texts += [f"please call {number} today" for number in hidden] + ["my card 4111 1111 1111 1112 expired", "room 555 0199 is free"]
+    docs = docs_frame(spark, texts)
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(docs).collect()}
+    redacted = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    for i, number in enumerate(hidden, 13):
+        assert found[i] == [(3, 12, 12 + len(number))]
+        assert redacted[i] == "please call [ID] today"
+    assert found[20] == [(2, 8, 27)] and redacted[20] == "my card [ID] expired"
+    assert found[21] == [] and redacted[21] == texts[21]
+
+
 def test_near_duplicate_groups(spark):
     texts = random_texts(1, 60) + ODD_TEXTS[:6] + ODD_TEXTS[9:12]
     prints = [brute_force.fingerprint(t) for t in texts]
