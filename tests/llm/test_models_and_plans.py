@@ -149,6 +149,27 @@ def test_license_notices(spark):
     assert 0.8 <= got[1, "MIT"]["coverage"] < 1
 
 
+def test_related_licenses_are_told_apart():
+    gnu, cc = "This work is licensed under the GNU", "This work is licensed under a Creative Commons Attribution"
+    ending = "materials provided with the distribution."
+    names = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products " \
+            "derived from this software without specific prior written permission."
+    notices = {
+        "Released under the BSD License": ["LicenseRef-BSD"], "Released under the MIT License": ["MIT"],
+        "Released under the ISC License": ["ISC"], "Released under the Example License": [],
+        "Released under the BSD 2-Clause License": ["BSD-2-Clause"],
+        f"{gnu} General Public License, version 2": ["GPL-2.0"], f"{gnu} General Public License, version 3": ["GPL-3.0"],
+        f"{gnu} General Public License": [], f"{gnu} Lesser General Public License, version 3": ["LGPL-3.0"],
+        f"{gnu} Lesser General Public License, version 2.1": ["LGPL-2.1"], f"{gnu} Affero General Public License, version 3": ["AGPL-3.0"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"], f"{cc} 4.0 International License": ["CC-BY-4.0"],
+        f"{cc}-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"], "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        f"{ending} 3. {names}": ["BSD-3-Clause"], f"{ending} * {names}": ["BSD-3-Clause"], f"{ending} 4. {names}": [],
+    }
+    assert {text: [name for name, *_ in licenses.license_notices(f"Some words. {text}. More words.")] for text in notices} == notices
+
+
 def test_patience_alignment_keeps_order():
     text, template = b"a x b c y d a".split(), b"a b c d e".split()
     assert licenses.patience_align(text, template) == [(0, 0), (2, 1), (3, 2), (5, 3)]
