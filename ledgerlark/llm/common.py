@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,15 @@ def text_pieces(texts: list[str | None], limit: int) -> Iterator[tuple[list[int]
             start = stop
     if rows:
         yield rows, group
+
+
+def row_groups(texts: pa.Array, limit: int) -> Iterator[tuple[int, list[str | None]]]:
+    """Consecutive whole texts of about ``limit`` bytes, with the number of the first; longer ones stand alone."""
+    start, size = 0, 0
+    for row, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if size and size + length > limit:
+            yield start, texts.slice(start, row - start).to_pylist()
+            start, size = row, 0
+        size += length
+    if start < len(texts):
+        yield start, texts.slice(start).to_pylist()

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.llm import (decontamination, language, licenses, near_duplicates, packing, personal_data,
-                            quality_rules, toxicity)
+from ledgerlark.llm import (collocations, decontamination, fill_in_middle, language, licenses, near_duplicates, packing,
+                            personal_data, quality_rules, subwords, toxicity)
 from ledgerlark.llm.common import held_out
 
 
@@ -78,3 +78,24 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicates.near_duplicates(read(spark, sf_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each text's SentencePiece ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = subwords.encode_texts(read(spark, sf_dir, "documents"), model)
+    return subwords.decode_ids(ids, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def middle_last_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document was rearranged for filling in its middle, with digests of the result and of the text restored."""
+    made = fill_in_middle.fill_in_middle(read(spark, sf_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.find_collocations(read(spark, sf_dir, "documents"))
