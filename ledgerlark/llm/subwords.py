@@ -23,8 +23,10 @@ from ledgerlark.llm.common import row_groups
 MARKER = "▁"
 #: One or more blanks and the word after them.
 CHUNK = re.compile(" +[^ ]*")
-#: Texts of about this many characters share a table.
-GROUP = 8_000_000
+#: Texts of about this many bytes are encoded together.
+GROUP = 4_000_000
+#: Chunks that the table holds before it starts anew.
+TABLE = 250_000
 
 
 class ChunkEncoder:
@@ -37,6 +39,7 @@ class ChunkEncoder:
         # A normalizer may look past a blank, and some models put no marker before the first word.
         plain = self.model.encode("a  b ", out_type=str) == self.model.encode(f"a{MARKER}{MARKER}b{MARKER}", out_type=str)
         marked = self.model.encode("a", out_type=str)[0].startswith(MARKER)
+        self.table: dict[str, list[int]] = {}
         self.divisible = not crossing and plain and marked and self.model.normalize(" Ａ½ ") == f"{MARKER * 2}Ａ½{MARKER}"
 
     def chunks(self, text: str) -> list[str]:
@@ -47,10 +50,14 @@ class ChunkEncoder:
         return CHUNK.findall(marked.replace(MARKER, " ")) if self.divisible else [marked]
 
     def segment(self, chunks: list[str]) -> list[list[int]]:
-        """The ids of each chunk."""
+        """The ids of each chunk, from the table where it has them."""
+        new = [chunk for chunk in chunks if chunk not in self.table]
+        if len(self.table) + len(new) > TABLE:
+            self.table, new = {}, chunks
         # The model puts a marker of its own before any text but an empty one.
-        table = self.model.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        return [ids or [self.model.piece_to_id(MARKER)] for ids in table]
+        for chunk, ids in zip(new, self.model.encode([chunk[1:] for chunk in new], num_threads=1)):
+            self.table[chunk] = ids or [self.model.piece_to_id(MARKER)]
+        return [self.table[chunk] for chunk in chunks]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start and end."""

@@ -1,19 +1,22 @@
 """Publishing a set of tables so readers never see a mix of old and new.
 
 Each publication writes every table under a new, never-reused version folder
-and only then appends one row to a version log.  Readers resolve the latest
-logged version and read the folders it names, which no later run touches:
-a reader sees all old tables or all new ones, whatever fails in between.  A
-version may name folders of earlier ones too, so a batch is appended by
-writing its own rows only.
+and only then adds one numbered entry to a version log.  Readers resolve the
+entry with the highest number and read the folders it names, which no later run
+touches: a reader sees all old tables or all new ones, whatever fails in between.
+Numbers are given at the commit, so of several runs the one that finishes last
+is current, whichever began first.  A version may name folders of earlier ones
+too, so a batch is appended by writing its own rows only; it is refused if
+another run has committed since it read those rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +25,7 @@ from ledgerlark.sources.jdbc import write_jdbc
 
 LOG = "_versions"
 LOG_SCHEMA = T.StructType([
+    T.StructField("number", T.LongType()),
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
@@ -29,7 +33,7 @@ LOG_SCHEMA = T.StructType([
 
 
 def new_version() -> str:
-    """A sortable, unique version name."""
+    """A unique version name that tells when its run began."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -45,32 +49,65 @@ def write_version_table(spark: SparkSession, df: DataFrame, root: str, version:
     return spark.read.parquet(path)
 
 
-def commit_version(spark: SparkSession, root: str, version: str, tables: dict[str, list[str]]) -> None:
+class StaleVersionError(RuntimeError):
+    """Another run has committed since the current version was read."""
+
+
+def _add_entry(spark: SparkSession, folder: str, number: int, text: str) -> bool:
+    """Write a log entry under its number; False if another run took that number.
+
+    The entry is written aside and renamed, so it appears whole or not at all.
+    """
+    java = spark.sparkContext._jvm
+    path = java.org.apache.hadoop.fs.Path
+    store = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    aside, target = path(f"{folder}/_{uuid.uuid4().hex}"), path(f"{folder}/{number:012d}.json")
+    out = store.create(aside, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    taken = store.exists(target) or not store.rename(aside, target)
+    if taken:
+        store.delete(aside, False)
+    return not taken
+
+
+def commit_version(spark: SparkSession, root: str, version: str, tables: dict[str, list[str]],
+                   base: str | None = None) -> None:
     """Make ``version`` the current one: readers switch to all its tables at once.
 
-    ``tables`` maps each table to the folders that hold its rows.
+    ``tables`` maps each table to the folders that hold its rows.  With ``base``, the
+    version those tables build on, the commit fails if that is no longer current.
+    The log needs a file system whose rename never replaces a file, as HDFS does.
     """
-    entry = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tables)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
+    while True:
+        last = _newest(spark, root)
+        if base is not None and (last is None or last["version"] != base):
+            raise StaleVersionError(f"{base} is no longer the current version under {root}")
+        number = last["number"] + 1 if last else 0
+        entry = {"number": number, "version": version, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+                 "tables": tables}
+        if _add_entry(spark, f"{root}/{LOG}", number, json.dumps(entry)):
+            return
 
 
 def append_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                  replace: tuple[str, ...] = ()) -> str:
+                  replace: tuple[str, ...] = (), base: str | None = None) -> str:
     """Add rows to the current version's tables as one new version.
 
     Only the new rows are written; columns take the types the table has.
-    Tables named in ``replace``, and new ones, hold just the given rows.
+    Tables named in ``replace``, and new ones, hold just the given rows.  ``base``
+    is the version the rows were made for, by default the current one; see
+    :func:`commit_version`.
     """
-    version = new_version()
-    paths = table_paths(spark, root)
+    version, base = new_version(), base or current_version(spark, root)
+    paths = table_paths(spark, root, base)
     for name, df in tables.items():
         earlier = [] if name in replace else paths.get(name, [])
         if earlier:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in spark.read.parquet(*earlier).schema])
         write_version_table(spark, df, root, version, name)
         paths[name] = [*earlier, version_path(root, version, name)]
-    commit_version(spark, root, version, paths)
+    commit_version(spark, root, version, paths, base)
     return version
 
 
@@ -100,15 +137,23 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], root: st
 
 def versions(spark: SparkSession, root: str) -> DataFrame:
     """The committed versions, newest first."""
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}").orderBy(F.col("version").desc())
+    return spark.read.schema(LOG_SCHEMA).json(f"{root}/{LOG}").orderBy(F.col("number").desc())
+
+
+def _newest(spark: SparkSession, root: str) -> Row | None:
+    """The newest log entry, if there is one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{LOG}")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return versions(spark, root).first()
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    """Name of the newest committed version (one value read on the driver)."""
-    row = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}").agg(F.max("version")).first()
-    if row is None or row[0] is None:
+    """Name of the newest committed version."""
+    row = _newest(spark, root)
+    if row is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return row[0]
+    return row["version"]
 
 
 def table_paths(spark: SparkSession, root: str, version: str | None = None) -> dict[str, list[str]]:

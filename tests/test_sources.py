@@ -8,8 +8,9 @@ from ledgerlark import sales
 from ledgerlark.operators.standardize import normalize_headers
 from ledgerlark.sources.files import load_table, save_table, write_parquet
 from ledgerlark.sources.landing import read_sales_csv
-from ledgerlark.sources.publish import (current_version, publish_reports, publish_tables, read_published,
-                                        version_path, versions)
+from ledgerlark.sources.publish import (StaleVersionError, append_tables, commit_version, current_version, new_version,
+                                        publish_reports, publish_tables, read_published, version_path, versions,
+                                        write_version_table)
 
 
 def test_sales_csv_reads_text_in_file_order(spark, scratch_dir):
@@ -54,12 +55,30 @@ def test_publishing_keeps_versions_whole(spark, scratch_dir):
     root = f"{scratch_dir}/wh"
     first = publish_tables(spark, {"a": spark.range(3), "b": spark.range(1)}, root)
     second = publish_tables(spark, {"a": spark.range(5), "b": spark.range(2)}, root)
-    assert current_version(spark, root) == max(first, second)
+    assert current_version(spark, root) == second
     assert read_published(spark, root, "a").count() == 5
     assert read_published(spark, root, "a", first).count() == 3
     assert versions(spark, root).count() == 2
 
 
+def test_the_run_that_finishes_last_is_current(spark, scratch_dir):
+    root = f"{scratch_dir}/wh"
+    early, late = new_version(), new_version()
+    for version, rows in ((late, 2), (early, 5)):
+        write_version_table(spark, spark.range(rows), root, version, "a")
+        commit_version(spark, root, version, {"a": [version_path(root, version, "a")]})
+    assert current_version(spark, root) == early and read_published(spark, root, "a").count() == 5
+
+
+def test_appending_to_an_outdated_version_is_refused(spark, scratch_dir):
+    root = f"{scratch_dir}/wh"
+    base = publish_tables(spark, {"a": spark.range(3)}, root)
+    append_tables(spark, {"a": spark.range(3, 5)}, root, base=base)
+    with pytest.raises(StaleVersionError):
+        append_tables(spark, {"a": spark.range(3, 9)}, root, base=base)
+    assert read_published(spark, root, "a").count() == 5 and versions(spark, root).count() == 2
+
+
 def test_stage_writes_never_overwrite(spark, scratch_dir):
     path = f"{scratch_dir}/stage"
     write_parquet(spark.range(4), path)
