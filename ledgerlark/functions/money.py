@@ -9,8 +9,8 @@ from pyspark.sql.window import WindowSpec
 from ledgerlark.functions.text import _col
 
 # Money sums run in decimal so they do not depend on partitioning; the
-# precision leaves 16 integer digits per value and 38 in the sum.
-CENTS = "decimal(18,2)"
+# precision leaves 26 digits before the point for a value and 36 for a sum.
+CENTS = "decimal(28,2)"
 
 
 def round_cents_even(c: Column | str) -> Column:

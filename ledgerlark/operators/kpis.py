@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlark.functions.dates import MONTH_NAMES
 from ledgerlark.functions.money import margin_pct, money_total
 
 TOP_PRODUCTS = 10
@@ -79,6 +80,16 @@ def selection(column: str, values: Sequence | None) -> Column:
     return F.col(column).isin(*list(values))
 
 
+def most_revenue_first(name: str) -> list[Column]:
+    """The order of rankings: by revenue, then by ``name``."""
+    return [F.col("revenue").desc_nulls_first(), F.col(name).asc_nulls_last()]
+
+
+def calendar_order() -> list[Column]:
+    """The order of trends: by year, then by month."""
+    return [F.col("Year"), F.array_position(F.array(*map(F.lit, MONTH_NAMES)), F.col("Month_Name"))]
+
+
 def total_revenue(fact: DataFrame) -> DataFrame:
     """Total net revenue over all facts (no dimension joined)."""
     return fact.agg(money_total("Calculated_Revenue").cast("double").alias("total_revenue"))
@@ -99,7 +110,7 @@ def top_products(star: Star, n: int = TOP_PRODUCTS) -> DataFrame:
     """The ``n`` product names with the most revenue; ties broken by name."""
     return (star.fact.join(star.product, "Product_ID")
             .groupBy("Product_Name").agg(_revenue())
-            .orderBy(F.col("revenue").desc_nulls_first(), F.col("Product_Name").asc_nulls_last())
+            .orderBy(*most_revenue_first("Product_Name"))
             .limit(n))
 
 
@@ -107,7 +118,7 @@ def region_performance(star: Star) -> DataFrame:
     """Revenue and profit of every region, largest revenue first."""
     return (star.fact.join(star.region, "Region_ID")
             .groupBy("Region").agg(_revenue(), _profit())
-            .orderBy(F.col("revenue").desc_nulls_first(), F.col("Region").asc_nulls_last()))
+            .orderBy(*most_revenue_first("Region")))
 
 
 def monthly_trend(star: Star) -> DataFrame:
@@ -160,7 +171,7 @@ def revenue_by_region(star: Star, years=None) -> DataFrame:
     return (star.fact.join(star.calendar("Year"), "Date_ID").where(selection("Year", years))
             .join(star.region, "Region_ID")
             .groupBy("Region").agg(_revenue())
-            .orderBy(F.col("revenue").desc_nulls_first(), F.col("Region").asc_nulls_last()))
+            .orderBy(*most_revenue_first("Region")))
 
 
 def revenue_by_channel(star: Star, years=None) -> DataFrame:
@@ -168,7 +179,7 @@ def revenue_by_channel(star: Star, years=None) -> DataFrame:
     return (star.fact.join(star.calendar("Year"), "Date_ID").where(selection("Year", years))
             .join(star.channel, "Channel_ID")
             .groupBy("Sales_Channel").agg(_revenue())
-            .orderBy(F.col("revenue").desc_nulls_first(), F.col("Sales_Channel").asc_nulls_last()))
+            .orderBy(*most_revenue_first("Sales_Channel")))
 
 
 def channel_share(star: Star, years=None) -> DataFrame:

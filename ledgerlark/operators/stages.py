@@ -7,7 +7,7 @@ write the results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,13 @@ from ledgerlark.operators.star import calendar_dimension, dim_channel, dim_produ
 from ledgerlark.session import materialize
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    """Standardized, typed and flagged rows with invalid values blanked.
+def _typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Standardized, typed and flagged rows with invalid values blanked, and the columns ``keep`` as they are.
 
     Text work runs on the scan's partitions, before any shuffle: after one,
     adaptive execution may merge small partitions into a few tasks.
     """
-    keyed = with_order_key(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS))
+    keyed = with_order_key(raw.select(*sales.LINEAGE, *sales.RAW_FIELDS, *keep))
     return blank_invalid(flag_defects(typed_sales(keyed)))
 
 
@@ -40,7 +40,7 @@ def _repaired(base: DataFrame, store: Callable[[DataFrame, str], DataFrame] | No
     return reconcile_revenue(fill_many_with_medians(base, REPAIRS, store=store))
 
 
-def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
+def clean(raw: DataFrame, materialize_base: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Raw sale rows -> the 24-column cleaned table.
 
     In order: number rows in input order (Sales_ID), standardize text, type
@@ -49,13 +49,14 @@ def clean(raw: DataFrame, materialize_base: bool = True) -> DataFrame:
 
     The typed, flagged rows feed six medians and the final projection, so
     with ``materialize_base`` they are stored once (in the session's shared
-    folder) instead of being recomputed for each.
+    folder) instead of being recomputed for each.  Columns of ``raw`` named in
+    ``keep`` are added to the result.
     """
-    base = sequential_ids(_typed(raw), "Sales_ID")
+    base = sequential_ids(_typed(raw, keep), "Sales_ID")
     if materialize_base:
         base = materialize(base, "clean-base")
     repaired = _repaired(base, materialize if materialize_base else None)
-    return repaired.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE, "order_key")
+    return repaired.select(*sales.CLEANED_COLUMNS, *sales.LINEAGE, "order_key", *keep)
 
 
 def with_status(cleaned: DataFrame) -> DataFrame:

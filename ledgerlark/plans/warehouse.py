@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import integrity, kpis
@@ -19,9 +19,16 @@ from ledgerlark.sources.files import read_csv
 from ledgerlark.sources.publish import publish_reports, publish_tables, read_published, version_path
 from ledgerlark.sources.tables import WAREHOUSE_TABLES, read_star, read_table
 
-def _published(spark: SparkSession, df: DataFrame, name: str, out_path: str | None) -> DataFrame:
-    """Publish ``df`` as a new version of CSV report ``name`` and return the computed result."""
+
+def _published(spark: SparkSession, df: DataFrame, name: str, out_path: str | None,
+               order: list[Column] | None = None) -> DataFrame:
+    """Publish ``df`` as a new version of CSV report ``name`` and return the computed result.
+
+    The stored rows lie in several files, so those with an ``order`` are sorted again.
+    """
     result = materialize(df, f"{name}-result")
+    if order:
+        result = result.orderBy(*order)
     publish_reports(spark, {name: result}, out_path or fresh_path(spark, name))
     return result
 
@@ -47,19 +54,19 @@ def profit_margin(spark: SparkSession, folder: str, out_path: str | None = None)
 def top_products(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """The ten product names with the most revenue, written as a CSV report."""
     df = kpis.top_products(read_star(spark, folder))
-    return _published(spark, df, "top_products", out_path)
+    return _published(spark, df, "top_products", out_path, kpis.most_revenue_first("Product_Name"))
 
 
 def region_performance(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Revenue and profit of every region, written as a CSV report."""
     df = kpis.region_performance(read_star(spark, folder))
-    return _published(spark, df, "region_performance", out_path)
+    return _published(spark, df, "region_performance", out_path, kpis.most_revenue_first("Region"))
 
 
 def monthly_trend(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Revenue per month of each year in calendar order, written as a CSV report."""
     df = kpis.monthly_trend(read_star(spark, folder))
-    return _published(spark, df, "monthly_trend", out_path)
+    return _published(spark, df, "monthly_trend", out_path, kpis.calendar_order())
 
 
 def month_of_year_revenue(spark: SparkSession, folder: str) -> DataFrame:

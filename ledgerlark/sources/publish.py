@@ -112,12 +112,15 @@ def append_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                   version: str | None = None) -> str:
-    """Write ``tables`` as version ``version`` under ``root`` and commit it last."""
+                   version: str | None = None, base: str | None = None) -> str:
+    """Write ``tables`` as version ``version`` under ``root`` and commit it last.
+
+    ``base`` is the version they were made from, if any; see :func:`commit_version`.
+    """
     version = version or new_version()
     for name, df in tables.items():
         write_version_table(spark, df, root, version, name)
-    commit_version(spark, root, version, {name: [version_path(root, version, name)] for name in tables})
+    commit_version(spark, root, version, {name: [version_path(root, version, name)] for name in tables}, base)
     return version
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlark.plans import reference_sql
 from ledgerlark.session import fresh_path
 from ledgerlark.sources.tables import read_table, table_path
-from ledgerlark.streaming import ingest, monitors
+from ledgerlark.streaming import closing, ingest, monitors
 from ledgerlark.streaming.changelog import table_glob
 
 
@@ -49,6 +49,12 @@ def stream_region_revenue(spark: SparkSession, folder: str, work: str | None = N
     return monitors.region_revenue(spark, table_glob(table_path(folder, "wh_fact_sales")), regions, work)
 
 
+def closed_delivery_days(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Final lines and recorded revenue of every delivery day that later files have closed."""
+    work = work or fresh_path(spark, "stream_closing")
+    return closing.close_delivery_days(spark, table_glob(table_path(folder, "raw_sale_rows")), work)
+
+
 # Reference SQL (DuckDB, tables registered as views): the result each stream
 # must reach once every file has arrived, whatever the batching.
 _R = reference_sql
@@ -62,3 +68,10 @@ WITH r AS (SELECT {_R.order_date('Order_Date')} AS order_date, {_R.num('Revenue'
 SELECT order_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(v) AS BIGINT) AS revenue_rows,
        CAST(sum(CAST(v AS DECIMAL(38,12))) AS DOUBLE) AS revenue
 FROM r WHERE order_date IS NOT NULL GROUP BY order_date"""
+
+CLOSED_DELIVERY_DAYS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (src_file, line_no) make_date(CAST(p[1] AS INT), CAST(p[2] AS INT), CAST(p[3] AS INT)) AS delivery_day, {_R.num('Revenue')} AS v
+  FROM (SELECT *, regexp_extract_all(src_file, '[0-9]+') AS p FROM raw_sale_rows))
+SELECT delivery_day, count(*) AS lines, CAST(sum(CAST(v AS DECIMAL(38,12))) AS DOUBLE) AS revenue
+FROM r WHERE delivery_day < (SELECT max(delivery_day) FROM r) GROUP BY delivery_day"""

@@ -9,7 +9,7 @@ bounded by the calendar, the regions or the orders themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,8 @@ RAW_STREAM_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in sales.RAW_FIELDS])
 
 
-def _read(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Watch ``source`` for new Parquet files."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -39,10 +40,14 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _run(stream: DataFrame, work: str, name: str, keys: list[str]) -> None:
-    spark = stream.sparkSession
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose that state store, unless the session names another."""
     if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
         spark.conf.set(STATE_STORE_KEY, STATE_STORE)
+
+
+def _run(stream: DataFrame, work: str, name: str, keys: list[str]) -> None:
+    keep_state_on_disk(stream.sparkSession)
     query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", f"{work}/checkpoint")
              .foreachBatch(changelog_writer(f"{work}/changes", keys))
@@ -58,13 +63,13 @@ def audit_counts(spark: SparkSession, source: str, work: str, files_per_batch: i
     State: rows and check hits per order key, so order numbers repeated in
     different batches still count as duplicates.
     """
-    _run(audit_key_counts(_read(spark, source, RAW_STREAM_SCHEMA, files_per_batch)), work, "audit_counts", ["_key"])
+    _run(audit_key_counts(read_stream(spark, source, RAW_STREAM_SCHEMA, files_per_batch)), work, "audit_counts", ["_key"])
     return audit_from_key_counts(latest_per_key(spark, f"{work}/changes", ["_key"]))
 
 
 def duplicate_orders(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Order keys seen on more than one row, with the first and last file."""
-    stream = _read(spark, source, RAW_STREAM_SCHEMA, files_per_batch)
+    stream = read_stream(spark, source, RAW_STREAM_SCHEMA, files_per_batch)
     per_key = (stream.groupBy(order_key("Order_ID").alias("order_key"))
                .agg(F.count(F.lit(1)).alias("rows"), F.min("src_file").alias("first_file"),
                     F.max("src_file").alias("last_file")))
@@ -78,22 +83,32 @@ REVENUE_DECIMAL = "decimal(38,12)"
 LARGEST_EXACT = 1e14
 
 
+def decimal_part(value: str) -> tuple[Column, Column]:
+    """A recorded revenue as a decimal if one holds it whole, else as a double; the other is null."""
+    exact = F.when(F.abs(F.col(value)) < LARGEST_EXACT, F.col(value)).cast(REVENUE_DECIMAL)
+    held = F.coalesce(exact.cast("double") == F.col(value), F.lit(False))
+    return F.when(held, exact), F.when(~held, F.col(value))
+
+
+def recorded_total(exact: str, rest: str) -> Column:
+    """The sum of both parts; null if neither has a value."""
+    whole = F.col(exact).cast("double")
+    return F.coalesce(whole + F.col(rest), whole, F.col(rest))
+
+
 def daily_raw_revenue(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows and recorded revenue per order day; late rows update old days."""
-    stream = _read(spark, source, RAW_STREAM_SCHEMA, files_per_batch)
-    value = parse_number("Revenue")
-    exact = F.when(F.abs(value) < LARGEST_EXACT, value).cast(REVENUE_DECIMAL)
-    held = F.coalesce(exact.cast("double") == value, F.lit(False))
-    per_day = (stream.select(parse_order_date("Order_Date").alias("order_date"), value.alias("_value"),
-                             F.when(held, exact).alias("_rev"), F.when(~held, value).alias("_rest"))
+    stream = read_stream(spark, source, RAW_STREAM_SCHEMA, files_per_batch)
+    exact, rest = decimal_part("_value")
+    per_day = (stream.select(parse_order_date("Order_Date").alias("order_date"), parse_number("Revenue").alias("_value"))
+               .select("order_date", "_value", exact.alias("_rev"), rest.alias("_rest"))
                .where(F.col("order_date").isNotNull())
                .groupBy("order_date")
                .agg(F.count(F.lit(1)).alias("rows"), F.count("_value").alias("revenue_rows"),
                     F.sum("_rev").alias("_sum"), F.sum("_rest").alias("_rest")))
     _run(per_day, work, "daily_raw_revenue", ["order_date"])
     latest = latest_per_key(spark, f"{work}/changes", ["order_date"])
-    total = F.coalesce(F.col("_sum").cast("double") + F.col("_rest"), F.col("_sum").cast("double"), F.col("_rest"))
-    return latest.select("order_date", "rows", "revenue_rows", total.alias("revenue"))
+    return latest.select("order_date", "rows", "revenue_rows", recorded_total("_sum", "_rest").alias("revenue"))
 
 
 FACT_STREAM_SCHEMA = T.StructType([
@@ -110,7 +125,7 @@ def region_revenue(spark: SparkSession, source: str, regions: DataFrame, work: s
     The region dimension is static and small; each micro-batch of facts
     joins it (a stream-static join) before the stateful aggregation.
     """
-    facts = _read(spark, source, FACT_STREAM_SCHEMA, files_per_batch)
+    facts = read_stream(spark, source, FACT_STREAM_SCHEMA, files_per_batch)
     per_region = (facts.join(regions.select("Region_ID", "Region"), "Region_ID")
                   .groupBy("Region")
                   .agg(money_total("Calculated_Revenue").alias("_rev"), money_total("Profit").alias("_profit"),
