@@ -31,6 +31,8 @@ RUN = 8_000_000
 BUDGET = 32_000_000
 #: Slots in which the shares of prefixes are measured.
 SLOTS = 1 << 20
+#: Shares in which a language's phrases are ranked before its best are.
+SHARES = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,7 +192,8 @@ def count_phrases(docs: DataFrame, depth: int = 4, least: int = 30, lang: str =
     texts = _texts(docs, lang, text)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUDGET))
-    parts = grouped_suffixes(texts, groups, depth).groupBy("part", "lang").applyInPandas(
+    # As many partitions as groups, so that no task gets more of them as the text grows.
+    parts = grouped_suffixes(texts, groups, depth).repartition(groups, "part", "lang").groupBy("part", "lang").applyInPandas(
         lambda rows: subtree(rows, depth, least), "lang string, phrase string, n long")
     return (parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("phrase") == "")))
@@ -228,9 +231,12 @@ def find_collocations(docs: DataFrame, top: int = 2000, depth: int = 4, least: i
     longer = (phrases.where("length > 2").select("lang", "a", inner.alias("phrase"))
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     inside = F.coalesce(exact("longer") * 100 >= exact("a") * absorbed, F.lit(False))
-    order = Window.partitionBy("lang").orderBy(F.desc("at.score"), F.desc("a"), "phrase")
-    best = (weakest.join(longer, ["lang", "phrase"], "left").where(~inside)
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+    ranked = lambda rows, *keys: rows.withColumn("rank", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.desc("at.score"), F.desc("a"), "phrase"))).where(F.col("rank") <= top)
+    # The best of each share of a language's phrases first, so that no task ranks a whole language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    candidates = weakest.join(longer, ["lang", "phrase"], "left").where(~inside).withColumn("share", share)
+    best = ranked(ranked(candidates, "lang", "share"), "lang")
     words = counts.where("phrase = ''").select("lang", "n")
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "at.l", "at.r",
                                            "n", "at.score")
