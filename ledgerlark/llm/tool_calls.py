@@ -73,8 +73,9 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     Returns ``conv_id, call_id, turn, position, level, name, arguments`` (canonical
     JSON: sorted keys, no white space; null if not JSON), ``errors, repeats`` (calls
     that share the id), ``results`` (their number), ``result_turn, result`` and
-    ``record`` (call and result as one canonical JSON text).  Sorted by level,
-    turn and position, a conversation's calls follow everything they need.
+    ``record`` (call and result as one canonical JSON text; what is missing is
+    ``null``).  Sorted by level, turn and position, a conversation's calls follow
+    everything they need, except calls in a circle, for which no such order exists.
 
     The earliest result of an id counts, for every call that repeats the id.
     Calls without an id have no result, and results without a call are left out.
@@ -94,7 +95,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     value = F.try_parse_json("raw")
     linked = linked.select(
         "conv_id", "call_id", "turn", "position", F.coalesce("level", F.lit(0)).alias("level"), "name",
-        F.to_json(value).alias("arguments"), argument_errors(F.col("name"), F.col("raw"), schemas).alias("errors"),
+        _plain_numbers(F.to_json(value)).alias("arguments"), argument_errors(F.col("name"), F.col("raw"), schemas).alias("errors"),
         F.coalesce("repeats", F.lit(1)).alias("repeats"), F.coalesce("results", F.lit(0)).alias("results"),
         F.col("first.turn").alias("result_turn"), F.col("first.text").alias("result"))
     fields = [F.concat(F.lit(f'"{key}":'), F.coalesce(column, F.lit("null"))) for key, column in (
@@ -103,5 +104,18 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
 
 def _quoted(column: str) -> Column:
-    """A text as a JSON string."""
-    return F.regexp_extract(F.to_json(F.struct(F.col(column).cast("string").alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
+    """A text as a JSON string; null stays null."""
+    written = F.to_json(F.struct(F.col(column).cast("string").alias("v")))
+    return F.when(F.col(column).isNotNull(), F.regexp_extract(written, r'(?s)^\{"v":(.*)\}$', 1))
+
+
+def _plain_numbers(json: Column) -> Column:
+    """JSON text in which whole numbers have no fraction (``100.0`` becomes ``100``).
+
+    Escaped quotes and backslashes become control characters, which JSON text never holds,
+    so the remaining quotes part strings from the rest.
+    """
+    marked = F.replace(F.replace(json, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(F.split(marked, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, r"\.0(?![0-9E])", "")).otherwise(part))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
