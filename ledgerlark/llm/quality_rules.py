@@ -7,13 +7,14 @@ drawn towards the rate of all hosts by a beta prior fitted to the hosts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.common import let, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
+MOST_WEIGHT = 1e6
 
 
 def _repeated_words(words: Column, window: int) -> Column:
@@ -63,20 +64,35 @@ def measure(docs: DataFrame, window: int = 3, doc_id: str = "doc_id", text: str
         "doc_id", "host", "counts.n_words", "counts.word_chars", "n_symbols", "n_dup_lines", "counts.n_repeat_words")
 
 
+def prior_weight(moments: Row) -> float:
+    """How many documents the prior counts for, from ``mean, share, square, chance`` over all hosts.
+
+    A host of n documents strays from the mean m by m(1 - m)(1/n + (1 - 1/n)/(w + 1)) on
+    average of its square, for a prior of weight w; ``chance`` is the mean of 1/n.
+    """
+    mean = moments["mean"] or 0.0
+    if mean in (0.0, 1.0) or moments["chance"] == 1:
+        return MOST_WEIGHT
+    strayed = (moments["square"] - 2 * mean * moments["share"] + mean * mean) / (mean * (1 - mean))
+    own = (strayed - moments["chance"]) / (1 - moments["chance"])
+    return min(MOST_WEIGHT, max(1.0, 1 / own - 1)) if own > 0 else MOST_WEIGHT
+
+
 def host_verdicts(failures: DataFrame, refuse_above: float = 0.5) -> DataFrame:
     """``host, documents, failed, rate, refused`` from rows of ``host`` and boolean ``failed``.
 
-    ``rate`` is the mean of the host's beta posterior.  The prior's mean and
-    weight come from the mean and variance of the failure rates over hosts.
-    A null host stands for no host and gets no verdict.
+    ``rate`` is the mean of the host's beta posterior.  The prior's mean is the
+    failure rate of all documents; its weight follows from how far hosts stray from that
+    rate beyond what chance does to hosts of their size.  Where chance explains it
+    all, every host is taken to fail at the common rate.  A null host stands for no
+    host and gets no verdict.
     """
     hosts = stored(failures.filter(F.col("host").isNotNull()).groupBy("host")
                    .agg(F.count(F.lit(1)).alias("documents"), F.count_if("failed").alias("failed")), "host-failures")
     share = F.col("failed") / F.col("documents")
-    moments = hosts.agg(F.try_divide(F.sum("failed"), F.sum("documents")).alias("mean"), F.var_pop(share).alias("spread"))
-    overall = moments.first()
-    mean, spread = overall["mean"] or 0.0, overall["spread"] or 0.0
-    weight = max(1.0, mean * (1 - mean) / spread - 1) if spread else 1e6
+    moments = hosts.agg(F.try_divide(F.sum("failed"), F.sum("documents")).alias("mean"), F.avg(share).alias("share"),
+                        F.avg(share * share).alias("square"), F.avg(1 / F.col("documents")).alias("chance")).first()
+    weight, mean = prior_weight(moments), moments["mean"] or 0.0
     rate = (F.col("failed") + mean * weight) / (F.col("documents") + weight)
     return hosts.withColumn("rate", rate).withColumn("refused", F.col("rate") > refuse_above)
 
@@ -92,7 +108,7 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: f
     """
     measured = measure(docs, doc_id=doc_id, text=text, host=host)
     failed = ((F.col("n_words") < least_words)
-              | (100 * F.col("n_repeat_words") > int(100 * most_repeated) * F.col("n_words")))
+              | (100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words")))
     measured = stored(measured.withColumn("failed", failed), "quality-measures")
     refused = host_verdicts(measured, refuse_above).filter("refused").select("host", "refused")
     return (measured.join(refused, "host", "left")
