@@ -8,12 +8,13 @@ so a text that mixes languages is labelled word by word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ SLOTS = 1 << 16
 LEXICON_SLOTS = 1 << 20
 #: Characters handled at a time.
 PIECE = 400_000
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,8 +138,12 @@ class LanguageModel:
         both /= both.sum(2, keepdims=True)
         return both[column, row]
 
-    def fit(self, fragments: list[list[tuple[str, int]]], epochs: int = 6, batch: int = 128, rate: float = 0.2) -> None:
-        """Learn from chains of (text, language number) spans with AdaGrad."""
+    def fit(self, fragments: list[list[tuple[str, int]]], steps: int = 150, batch: int = 128, rate: float = 0.2) -> None:
+        """Learn from chains of (text, language number) spans with AdaGrad.
+
+        All chains are seen twice to six times, so that there are about ``steps`` steps.
+        """
+        epochs = min(6, max(2, steps * batch // len(fragments)))
         texts = [text for chain in fragments for text, _ in chain]
         labels_of = np.array([label for chain in fragments for _, label in chain])
         chain_of = np.repeat(np.arange(len(fragments)), [len(chain) for chain in fragments])
@@ -170,19 +175,37 @@ class LanguageModel:
                     square += step ** 2
                     table += rate * step / np.sqrt(square)
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and the mean probability its words give it."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, pa.ListArray]:
+        """Each text's language, the mean probability its words give it, and the language of each run of words."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), self.spans(*np.zeros((2, 0), np.int64), len(texts))
         total = np.zeros((len(texts), len(self.languages)))
+        owners, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows, pieces in text_pieces(texts, PIECE):
             words = read_words(pieces)
             if len(words.text):
                 text = np.array(rows)[words.text]
-                total += _summed(text, self.marginals(self.scores(words), *_layout(words.text, CHAIN)), len(texts))
+                each = self.marginals(self.scores(words), *_layout(words.text, CHAIN))
+                total += _summed(text, each, len(texts))
+                owners.append(text)
+                labels.append(each.argmax(1))
         counted = total.sum(1)
         best = total.argmax(1)
-        known = [counted[i] > 0 and bool(LETTER.search(text)) for i, text in enumerate(texts)]
+        known = np.array([counted[i] > 0 and bool(LETTER.search(text)) for i, text in enumerate(texts)], bool)
         score = np.where(known, total[np.arange(len(texts)), best] / np.maximum(counted, 1e-9), 0)
-        return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)], np.clip(score, 0, 1)
+        names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
+        owner, label = np.concatenate(owners), np.concatenate(labels)
+        return names, np.clip(score, 0, 1), self.spans(owner[known[owner]], label[known[owner]], len(texts))
+
+    def spans(self, owner: np.ndarray, label: np.ndarray, texts: int) -> pa.ListArray:
+        """Runs of words with one language, for each of ``texts`` texts; ``owner`` is each word's text."""
+        begin = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (label[1:] != label[:-1]))[:len(owner)])
+        text = owner[begin]
+        first = np.searchsorted(owner, text)
+        runs = pa.StructArray.from_arrays(
+            [pa.array(begin - first), pa.array(np.append(begin[1:], len(owner))[:len(begin)] - first),
+             pa.array(np.array(self.languages, object)[label[begin]], pa.string())], ["start", "end", "lang"])
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(texts + 1)).astype(np.int32), runs)
 
 
 def _summed(slot: np.ndarray, values: np.ndarray, slots: int) -> np.ndarray:
@@ -199,44 +222,42 @@ def _layout(owner: np.ndarray, longest: int | None) -> tuple[np.ndarray, np.ndar
     return np.cumsum(place == 0) - 1, place
 
 
-def training_fragments(docs: DataFrame, per_language: int, fragments: int, doc_id: str, text: str,
-                       lang: str) -> pd.DataFrame:
-    """Fragments of ``CHAIN // 2`` words, evenly spaced over a sample of labelled documents.
+def training_fragments(docs: DataFrame, per_language: int, doc_id: str, text: str, lang: str) -> pd.DataFrame:
+    """A sample of labelled documents, whole, in fragments of ``CHAIN // 2`` words.
 
     The sample holds the ``per_language`` documents of each language with the
     smallest id hashes, so its size does not grow with the table.
     """
-    labelled = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang")).dropna()
+    labelled = (docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+                .dropna(subset=["doc_id", "lang"]))
     # A hash range that holds about twice the sample leaves few rows to rank, however many there are.
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).cast("double") * F.col("size")
-    labelled = labelled.join(F.broadcast(sizes), "lang").filter(spot < 2.0 * per_language * (1 << 40)).drop("size")
+    labelled = labelled.join(F.broadcast(sizes), "lang").filter(spot < 2.0 * per_language * (1 << 40))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), "doc_id"))
-    sample = labelled.withColumn("rank", rank).filter(F.col("rank") <= per_language).select("doc_id", "lang")
-    chosen = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-              .join(F.broadcast(sample.distinct()), ["doc_id", "lang"]))
+    chosen = labelled.withColumn("rank", rank).filter(F.col("rank") <= per_language)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, language, value in zip(batch["doc_id"], batch["lang"], batch["text"]):
                 words = (value or "").split()
-                for start in np.unique(np.linspace(0, max(0, len(words) - CHAIN // 2), fragments).astype(int)):
-                    rows.append((key, int(start), language, " ".join(words[start:start + CHAIN // 2])))
+                for start in range(0, len(words), CHAIN // 2):
+                    rows.append((key, start, language, " ".join(words[start:start + CHAIN // 2])))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "lang", "text"])
 
     found = chosen.mapInPandas(cut, "doc_id long, start long, lang string, text string")
     return found.toArrow().to_pandas().sort_values(["doc_id", "start", "lang", "text"], ignore_index=True)
 
 
-def train_language_model(docs: DataFrame, per_language: int = 400, fragments: int = 4, doc_id: str = "doc_id",
+def train_language_model(docs: DataFrame, per_language: int = 400, doc_id: str = "doc_id",
                          text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit the random field on a bounded sample of the documents that have a ``lang``.
 
     Labels hold for whole documents, so switches are learned from chains that
     join fragments of two documents, often in different languages.
     """
-    sample = training_fragments(docs, per_language, fragments, doc_id, text, lang)
+    sample = training_fragments(docs, per_language, doc_id, text, lang)
     model = LanguageModel(sorted(sample["lang"].unique()))
     number = {language: i for i, language in enumerate(model.languages)}
     spans = [(t, number[language]) for t, language in zip(sample["text"], sample["lang"]) if LETTER.search(t)]
@@ -247,23 +268,41 @@ def train_language_model(docs: DataFrame, per_language: int = 400, fragments: in
     return model
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents whose language is recognised; ``lang`` becomes that language.
+
+    All columns stay, and rows pass through the labelling, so no text is moved.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(lang)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text).to_pylist()
+            found = shared.value.predict(texts)[0]
+            named = batch.set_column(place, batch.schema.field(place), pa.array(found, batch.schema.field(place).type))
+            yield named.filter(pa.array([language != UNDETERMINED for language in found], pa.bool_()))
+
+    return docs.mapInArrow(each, docs.schema)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``lang_pred`` and ``score`` from 0 to 1.
+    """One row per document: ``doc_id``, ``lang_pred``, ``score`` from 0 to 1 and ``spans``.
 
-    Null texts and texts without a letter are ``und`` with score 0, and so is
+    ``spans`` holds each run of words in one language (start, end, lang; words are runs
+    of letters, counted from 0, ends exclusive), so a text that mixes languages shows
+    where it switches.  Null texts and texts without a letter are ``und`` with score 0, and so is
     every text if the model has no language.  Ties go to the first language by
     name.  Other columns are ignored and whole texts are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if shared.value.languages:
-                languages, scores = shared.value.predict(list(batch["text"]))
-            else:
-                languages, scores = UNDETERMINED, 0.0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
+            languages, scores, spans = shared.value.predict(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores), spans],
+                                             ["doc_id", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(each, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(each, "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")

@@ -43,7 +43,7 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
     model = language.train_language_model(docs.filter(~held_out("doc_id")))
     return language.identify_languages(docs, model).select("doc_id", held_out("doc_id").alias("held_out"),
-                                                           "lang_pred", "score")
+                                                           "lang_pred", "score", "spans")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
