@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from ledgerlark.llm.common import stored
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
 
+#: Words of a benchmark searched for at a time; its tables take about a kilobyte a word.
+WORDS_PER_BLOCK = 100_000
 RESULT = "doc_id long, text string, n_words long, ranges array<long>, items array<string>"
 
 
@@ -110,7 +113,45 @@ def _search(docs: DataFrame, searches: list[PassageSearch]) -> DataFrame:
     return docs.mapInPandas(each, RESULT)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, items_per_block: int = 20_000,
+def search_blocks(benchmark: DataFrame, window: int, words_per_block: int, item_id: str,
+                  item_text: str) -> Iterator[list[PassageSearch]]:
+    """The search tables of a benchmark, block by block.
+
+    Blocks hold about ``words_per_block`` words, however long the items are; only an
+    item that is longer by itself makes a larger one.
+    """
+    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text")).distinct()
+    size = items.agg(F.sum(F.size(F.split(F.coalesce("text", F.lit("")), "[^\\x{80}-\\x{10FFFF}0-9A-Za-z]+")))).first()[0]
+    n_blocks = max(1, -(-(size or 0) // words_per_block))
+    for block in range(n_blocks):
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
+        yield build_searches(items.filter(in_block).collect(), window)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, words_per_block: int = WORDS_PER_BLOCK,
+                      text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents in which no passage of a benchmark item occurs; see :func:`find_passages`.
+
+    All columns stay, and rows pass through the search, so no text is moved.  Null
+    and empty texts hold no passage and stay.
+    """
+    def clean(docs: DataFrame, searches: list[PassageSearch]) -> DataFrame:
+        tables = docs.sparkSession.sparkContext.broadcast(searches)
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = map(split_words, batch.column(text).to_pylist())
+                yield batch.filter(pa.array([all(next(search.find(words), None) is None for search in tables.value)
+                                             for words in texts], pa.bool_()))
+
+        return docs.mapInArrow(each, docs.schema)
+
+    for number, searches in enumerate(search_blocks(benchmark, window, words_per_block, item_id, item_text)):
+        docs = clean(stored(docs, "passages-searched") if number else docs, searches)
+    return docs
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, words_per_block: int = WORDS_PER_BLOCK,
                   doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                   item_text: str = "text") -> DataFrame:
     """Words of each document that lie in a passage of a benchmark item.
@@ -122,19 +163,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, items
     without an id mark words but are not named.  Null and empty texts have no
     words; other columns are ignored.
 
-    The benchmark is taken in blocks of about ``items_per_block`` items, so the
+    The benchmark is taken in blocks of about ``words_per_block`` words, so the
     search tables in memory stay bounded for a benchmark of any size; each
     further block is one more pass over the documents.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text")).distinct()
-    n_blocks = max(1, -(-items.count() // items_per_block))
     result = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<long>").alias("ranges"), F.array().cast("array<string>").alias("items"))
-    for block in range(n_blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
-        result = stored(result, "passages-found") if block else result
-        result = _search(result, build_searches(items.filter(in_block).collect(), window))
+    for number, searches in enumerate(search_blocks(benchmark, window, words_per_block, item_id, item_text)):
+        result = _search(stored(result, "passages-found") if number else result, searches)
     return result.drop("text")
 
 

@@ -60,6 +60,34 @@ def test_context_reveals_grouped_numbers(spark):
     assert found[21] == [] and redacted[21] == texts[21]
 
 
+def test_redaction_replaces_every_span_once(spark):
+    texts = PERSONAL + ODD_TEXTS + ["ring +33.1.42.68.53.00 now", "1.2.3.4 5555 4444 3333 1111", "é" * 4090 + " a@b.c 1.2.3.4 " + "é" * 9000 + " +49 30 1234567"]
+    docs = docs_frame(spark, texts).withColumnRenamed("value", "content").withColumn("found", F.lit(1))
+    got = {r["doc_id"]: r for r in personal_data.redact(docs).collect()}
+    for i, text in enumerate(texts):
+        expected, end = "", 0
+        for start, stop, kind in sorted((start, stop, kind) for kind, start, stop in brute_force.personal_data(text)):
+            expected += text[end:start] + (f"[{brute_force.FORMS[kind][0].upper()}]" if start >= end else "")
+            end = max(end, stop)
+        assert got[i]["text"] == (None if text is None else expected + text[end:])
+        assert (got[i]["content"], got[i]["found"]) == ("x", 1)
+
+
+def test_a_pattern_does_not_confirm_itself(spark):
+    # Made-up phone and stock numbers after the same word.
+    texts = [f"ref +49 30 555{i:04d}" for i in range(4)] + [f"ref 77{i:05d}" for i in range(7)]
+    redacted = {r["doc_id"]: r["text"] for r in personal_data.redact(docs_frame(spark, texts)).collect()}
+    assert [redacted[i] for i in range(11)] == ["ref [PHONE]"] * 4 + texts[4:]
+
+
+@pytest.mark.parametrize("at_once", [1, 1000])
+def test_many_patterns_are_looked_up_in_blocks(spark, at_once):
+    docs = docs_frame(spark, ["one 12345 two 23456 three 34567", "two 9999", "three 1234"]).select("doc_id", "text")
+    patterns = spark.createDataFrame([("one", 3), ("12345 two", 2), ("two", 1)], "before string, kind int")
+    got = {r["doc_id"]: sorted(map(tuple, r["found"])) for r in personal_data.add_discoveries(personal_data.scan(docs), patterns, at_once).collect()}
+    assert got == {0: [(3, 4, 9)], 1: [(1, 4, 8)], 2: []}
+
+
 def test_near_duplicate_groups(spark):
     texts = random_texts(1, 60) + ODD_TEXTS[:6] + ODD_TEXTS[9:12]
     prints = [brute_force.fingerprint(t) for t in texts]
@@ -97,8 +125,8 @@ def test_benchmark_passages(spark):
     items = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate([12, 11, 30, 10, 4, 2])] + [(6, None), (7, "!?"), (0, "x y z")]
     texts = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(30)] + [f"so, {items[2][1].upper()} x y z"] + ODD_TEXTS
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (20_000, 3):
-        found = decontamination.find_passages(docs_frame(spark, texts), benchmark, items_per_block=block)
+    for block in (20_000, 20):
+        found = decontamination.find_passages(docs_frame(spark, texts), benchmark, words_per_block=block)
         got = {r["doc_id"]: (r["n_words"], r["hit"] or 0, r["items"]) for r in
                found.withColumn("hit", decontamination.hit_words("ranges")).collect()}
         assert got == {i: brute_force.passages(t, items) for i, t in enumerate(texts)}
@@ -119,11 +147,22 @@ def test_failing_host_takes_its_documents_down(spark):
     assert all(kept[i] for i in range(40)) and not any(kept[i] for i in range(40, 72)) and kept[72]
 
 
+def test_small_hosts_are_drawn_towards_the_common_rate(spark):
+    failures = [(f"h{i}", i % 10 == 0) for i in range(1000)] + [("small", True), ("small", True), ("small", False)]
+    verdicts = {r["host"]: r for r in quality_rules.host_verdicts(spark.createDataFrame(failures, "host string, failed boolean")).collect()}
+    assert not any(r["refused"] for r in verdicts.values()) and verdicts["small"]["rate"] < 0.2
+    mixed = [(f"h{i}", i % 2 == 0) for i in range(20) for _ in range(50)] + [("small", True)]
+    verdicts = {r["host"]: r["rate"] for r in quality_rules.host_verdicts(spark.createDataFrame(mixed, "host string, failed boolean")).collect()}
+    assert verdicts["h0"] > 0.98 and verdicts["h1"] < 0.02 and 0.5 < verdicts["small"] < 0.9
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DDL)
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert personal_data.find_personal_data(empty).count() == 0
     assert quality_rules.apply_quality_rules(empty).count() == 0
+    assert personal_data.redact(empty).count() == 0
     benchmark = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.drop_contaminated(docs_frame(spark, ["a b", None]), benchmark).count() == 2
     assert decontamination.find_passages(empty, benchmark).count() == 0
     assert decontamination.find_passages(docs_frame(spark, ["a b"]), benchmark).select(F.size("items")).first()[0] == 0

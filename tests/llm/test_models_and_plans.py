@@ -1,5 +1,6 @@
 """Learned models on held-out texts, packing round trips, page rules, tool calls and licenses."""
 
+import json
 import os
 import random
 from collections import defaultdict
@@ -28,8 +29,13 @@ def test_language_of_unseen_texts(spark):
     assert [got[len(langs) + i] for i in (0, 1, 2, 8)] == [("und", 0.0)] * 4
     assert all(0 <= score <= 1 for _, score in got.values())
     mixed = [f"{sentence(rng, 'de', 40)} {sentence(rng, 'fr', 20)}"]
-    languages, scores = model.predict(mixed)
+    languages, scores, spans = model.predict(mixed)
     assert languages == ["de"] and 0.5 < scores[0] < 0.8
+    (first, second), = spans.to_pylist()
+    assert (first["lang"], second["lang"], first["start"], second["end"]) == ("de", "fr", 0, 60)
+    assert first["end"] == second["start"] and abs(first["end"] - 40) <= 2
+    kept = language.keep_known_languages(docs_frame(spark, ["½ ² 12", None, mixed[0]]), model).collect()
+    assert [(r["doc_id"], r["lang"], r["value"]) for r in kept] == [(2, "de", "x")]
 
 
 def test_language_without_labels(spark):
@@ -136,9 +142,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[1, 4, "b"]["arguments"] == '{"q":"${a}","z":{"b":[1,2],"k":1}}'
     assert got[1, 4, "b"]["errors"] == ["unexpected z"] and got[1, 1, "a"]["results"] == 2
     assert got[2, 1, "a"]["errors"] == ["not a JSON object"] and got[2, 1, "a"]["repeats"] == 2
+    records = {key: json.loads(r["record"]) for key, r in got.items()}
+    assert records[1, 1, "c"]["result"] is None and records[2, 2, None]["id"] is None and records[2, 1, "a"]["arguments"] is None
     assert sorted(got[2, 2, "a"]["errors"]) == ["missing q", "wrong n"] and got[2, 2, None]["errors"] == ["unknown tool"]
 
 
+def test_equal_numbers_are_written_alike(spark):
+    texts = ['{"a":1e2,"b":[1.0,-2.50,3],"c":"x\\\\\\"1.0, \\\\"}', '{"a":100,"b":[1,-2.5,3.0],"c":"x\\\\\\"1.0, \\\\"}']
+    messages = spark.createDataFrame([(1, turn, None, [(str(turn), "t", text)], None) for turn, text in enumerate(texts)],
+                                     "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    written = {r["arguments"] for r in tool_calls.link_tool_calls(messages, {}).collect()}
+    assert written == {'{"a":100,"b":[1,-2.5,3],"c":"x\\\\\\"1.0, \\\\"}'}
+
+
 def test_license_notices(spark):
     filler = " ".join(f"word{i}" for i in range(300))
     texts = [f"{filler}\nLicensed under the Apache License, Version 2.0.\n{filler}", "released under an MIT License", filler,
