@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.common import stored
-from ledgerlark.llm.decontamination import find_passages
-from ledgerlark.llm.language import UNDETERMINED, identify_languages, train_language_model
+from ledgerlark.llm.decontamination import drop_contaminated
+from ledgerlark.llm.language import keep_known_languages, train_language_model
 from ledgerlark.llm.near_duplicates import near_duplicates
 from ledgerlark.llm.packing import pack_documents
 from ledgerlark.llm.personal_data import redact
@@ -30,18 +30,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
 
 
-def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose key is in ``rows``, with their columns in order."""
-    return docs.join(rows, ROW, "left_semi").select(*docs.columns)
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` becomes the language found."""
-    docs = _numbered(docs)
-    model = train_language_model(docs, doc_id=ROW)
-    found = identify_languages(docs, model, doc_id=ROW).filter(F.col("lang_pred") != UNDETERMINED)
-    named = found.select(F.col("doc_id").alias(ROW), F.col("lang_pred").alias("found"))
-    return docs.join(named, ROW).withColumn("lang", F.col("found")).select(*docs.columns)
+    keyed = docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+    return keep_known_languages(keyed, train_language_model(keyed, doc_id=ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,23 +45,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicates(docs, shingle_words=3, max_bits=3, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     first = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return _keep(docs, first.select(f"first.{ROW}"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
-    docs = _numbered(docs)
-    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id=ROW)
-    return _keep(docs, found.filter(F.size("ranges") == 0).select(F.col("doc_id").alias(ROW)))
+    """Drop documents that repeat ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts repeat nothing and stay.
+    """
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts; ``n_chars`` follows the new text."""
+    """Replace personal data in the texts; ``n_chars`` follows the new text.
+
+    Null texts stay null, without a length.
+    """
     return redact(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences of 1,024 tokens."""
+    """Place the documents in training sequences of 1,024 tokens; a null or empty text is just its end mark."""
     return pack_documents(docs, os.environ["TOKENIZER_DIR"], size=1024)
 
 
