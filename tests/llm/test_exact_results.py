@@ -85,7 +85,7 @@ def test_many_patterns_are_looked_up_in_blocks(spark, at_once):
     docs = docs_frame(spark, ["one 12345 two 23456 three 34567", "two 9999", "three 1234"]).select("doc_id", "text")
     patterns = spark.createDataFrame([("one", 3), ("12345 two", 2), ("two", 1)], "before string, kind int")
     got = {r["doc_id"]: sorted(map(tuple, r["found"])) for r in personal_data.add_discoveries(personal_data.scan(docs), patterns, at_once).collect()}
-    assert got == {0: [(3, 4, 9)], 1: [(1, 4, 8)], 2: []}
+    assert got == {0: [(1, 14, 19), (3, 4, 9)], 1: [(1, 4, 8)], 2: []}
 
 
 def test_near_duplicate_groups(spark):
