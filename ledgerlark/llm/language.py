@@ -90,13 +90,15 @@ class LanguageModel:
         self.listed = np.zeros((n + 1, n), np.float32)
         self.transition = np.eye(n, dtype=np.float32) * 2
 
-    def learn_lexicon(self, words: Words, labels: np.ndarray, least: int = 3, share: float = 0.9) -> None:
+    def learn_lexicon(self, texts: list[str], labels: np.ndarray, least: int = 3, share: float = 0.9) -> None:
         """List words seen ``least`` times or more, and nearly always in one language."""
         counts = np.zeros((len(self.languages), LEXICON_SLOTS), np.float32)
-        np.add.at(counts, (labels, words.identity), 1)
-        counts /= np.maximum(1, np.bincount(labels, minlength=len(counts)))[:, None] / len(labels)
-        total = counts.sum(0)
-        known = (np.bincount(words.identity, minlength=LEXICON_SLOTS) >= least) & (counts.max(0) >= share * total)
+        for rows, pieces in text_pieces(texts, PIECE):
+            words = read_words(pieces)
+            np.add.at(counts, (labels[np.array(rows)[words.text]], words.identity), 1)
+        seen, sizes = counts.sum(0), counts.sum(1, keepdims=True)
+        counts /= np.maximum(1, sizes) / sizes.sum()
+        known = (seen >= least) & (counts.max(0) >= share * counts.sum(0))
         self.lexicon = np.where(known, counts.argmax(0) + 1, 0).astype(np.uint8)
 
     def scores(self, words: Words) -> np.ndarray:
@@ -147,8 +149,7 @@ class LanguageModel:
         texts = [text for chain in fragments for text, _ in chain]
         labels_of = np.array([label for chain in fragments for _, label in chain])
         chain_of = np.repeat(np.arange(len(fragments)), [len(chain) for chain in fragments])
-        words = read_words(texts)
-        self.learn_lexicon(words, labels_of[words.text])
+        self.learn_lexicon(texts, labels_of)
         tables = (self.affix, self.trigram, self.listed, self.transition)
         squares = [np.full_like(table, 1e-2) for table in tables]
         random = np.random.default_rng(0)
