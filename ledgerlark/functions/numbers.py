@@ -12,6 +12,11 @@ from ledgerlark.functions.text import _col, is_missing, present, trim_ws
 # junk, including the forms Spark's cast would accept on its own.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Nearly all values look like these.  One look at the text then settles what takes
+# several for others: trimming, missing tokens, exponents and numbers too large for a double.
+PLAIN_NUMBER = r"^[+-]?[0-9]{1,300}(\.[0-9]+)?$"
+PLAIN_WHOLE_NUMBER = r"^(0|[1-9][0-9]*)$"
+
 
 def number_text(c: Column | str) -> Column:
     """The trimmed text when it is a well-formed number, else null."""
@@ -21,8 +26,9 @@ def number_text(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Parse a text measure into a double; junk, missing tokens and numbers too large for a double give null."""
+    c = _col(c)
     value = number_text(c).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double")).when(F.abs(value) < float("inf"), value)
 
 
 def whole_number_text(c: Column | str) -> Column:
@@ -31,13 +37,15 @@ def whole_number_text(c: Column | str) -> Column:
     The text never becomes a floating-point number, so long order numbers stay
     distinct.  Numbers with an exponent are read as decimals of up to 38 digits.
     """
+    c = _col(c)
     text = number_text(c)
     plain = F.regexp_replace(text, r"\.0+$", "")
     digits = F.regexp_replace(plain, "^[+-]?0*(?=[0-9])", "")
     sign = F.when(text.startswith("-") & (digits != "0"), F.lit("-")).otherwise(F.lit(""))
     exact = text.try_cast("decimal(38,10)")
     scaled = F.when(exact == F.floor(exact), exact.cast("decimal(38,0)").cast("string"))
-    return F.when(plain.rlike("^[+-]?[0-9]+$"), F.concat(sign, digits)).when(text.rlike("[eE]"), scaled)
+    return (F.when(c.rlike(PLAIN_WHOLE_NUMBER), c).when(plain.rlike("^[+-]?[0-9]+$"), F.concat(sign, digits))
+            .when(text.rlike("[eE]"), scaled))
 
 
 def parse_whole_number(c: Column | str) -> Column:

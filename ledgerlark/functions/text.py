@@ -25,6 +25,9 @@ RUN_PATTERN = r"(\p{L}+|\P{L}+)"
 # where title case differs from Spark's space-delimited initcap.
 INNER_WORD_START = r"[^\p{L} ]\p{L}"
 
+# Text that is trimmed and title-cased as it stands; most names are.
+TITLED = r"^[A-Z][a-z]*( ([A-Z][a-z]*|[0-9]+)){0,9}$"
+
 # Spelling variants of the sales regions and the city each one stands for.
 REGION_ALIASES = {
     "delhi": "Delhi",
@@ -85,7 +88,8 @@ def title_case(c: Column | str) -> Column:
 
 def standard_text(c: Column | str) -> Column:
     """Missing tokens to null, then trimmed and title-cased."""
-    return title_case(trim_ws(present(c)))
+    c = _col(c)
+    return F.when(c.rlike(TITLED) & ~is_missing(c), c).otherwise(title_case(trim_ws(present(c))))
 
 
 def standard_size(c: Column | str) -> Column:
@@ -104,8 +108,7 @@ def canonical_region(c: Column | str) -> Column:
     by_city: dict[str, list[str]] = {}
     for alias, city in REGION_ALIASES.items():
         by_city.setdefault(city, []).append(alias)
-    expr = None
+    expr = F.when(_col(c).isin(*by_city), _col(c))
     for city, aliases in by_city.items():
-        cond = lowered.isin(*aliases)
-        expr = F.when(cond, F.lit(city)) if expr is None else expr.when(cond, F.lit(city))
+        expr = expr.when(lowered.isin(*aliases), F.lit(city))
     return expr.otherwise(title_case(lowered))

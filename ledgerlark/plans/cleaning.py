@@ -28,8 +28,12 @@ LINEAGE = list(sales.LINEAGE)
 
 
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw sale rows, spread over all cores for the text work."""
-    return read_table(spark, folder, RAW)
+    """The raw sale rows, spread over all cores for the text work.
+
+    Only a table of fewer splits than there are cores, so a small one, is moved for it.
+    """
+    rows, cores = read_table(spark, folder, RAW), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
