@@ -10,6 +10,7 @@ import pytest
 from ledgerlark import sales
 from ledgerlark.operators.impute import backtest_medians
 from ledgerlark.plans import etl, increments
+from ledgerlark.session import materialize
 from ledgerlark.sources.landing import read_lines
 from ledgerlark.sources.publish import publish_tables, read_published, version_path, versions
 from tests.helpers import raw_frame, raw_row
@@ -114,6 +115,19 @@ def test_removed_copies_and_kept_records_make_up_the_input(spark, scratch_dir):
     assert sorted((r["src_file"], r["line_no"], r["copies"]) for r in removed) == [("a", 5, 1), ("b", 2, 1)]
 
 
+def test_only_repeated_records_are_stored_to_find_removed_copies(spark, scratch_dir, monkeypatch):
+    # A null and its neighbour have traded places in the second record: it is no copy of the first.
+    rows = [raw_row("a", 2, Product_Name="X", Size=None), raw_row("a", 3, Product_Name=None, Size="X"),
+            raw_row("b", 2, Product_Name="X", Size=None), *[raw_row("c", i, Order_ID=str(i)) for i in range(2, 20)]]
+    raw_frame(spark, rows).write.parquet(f"{scratch_dir}/raw_sale_rows.parquet")
+    stored = []
+    monkeypatch.setattr(increments, "materialize", lambda df, name: stored.append(df.count()) or materialize(df, name))
+    assert increments.remove_duplicate_sales(spark, scratch_dir, f"{scratch_dir}/out").count() == 20
+    removed = spark.read.parquet(f"{scratch_dir}/out/removed").collect()
+    assert [(r["src_file"], r["line_no"], r["copies"]) for r in removed] == [("b", 2, 1)]
+    assert stored == [1]
+
+
 def test_backtest_leaves_each_value_out_of_its_own_estimate(spark):
     rows = [("g", 1.0), ("g", 2.0), ("g", 4.0), ("g", None), ("alone", 7.0), (None, 9.0),
             ("ties", 3.0), ("ties", 3.0), ("ties", 5.0), ("ties", 11.0)]
