@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlark import sales
 from ledgerlark.functions.numbers import order_key, parse_number
 from ledgerlark.functions.text import is_missing
+from ledgerlark.operators.duplicates import flag_duplicate_keys
 from ledgerlark.operators.medians import exact_quantiles
 
 
@@ -134,34 +135,30 @@ def cleaning_report(cleaned: DataFrame) -> DataFrame:
     """Ten metrics on what cleaning found, as (Metric, Count) rows.
 
     Whole-row duplicates compare every column but the generated Sales_ID, so a
-    repaired value does not equal a recorded one.  Rows are summed per record,
-    then per order key (a field of the record), then overall: three partial
-    aggregations and no join.
+    repaired value does not equal a recorded one.  Equal records share their
+    order key, so only rows of repeated keys are compared; ``cleaned`` may have
+    the flag of those rows (Duplicate_Order_ID) already.
     """
     key = "order_key" if "order_key" in cleaned.columns else "Order_ID"
+    repeated = F.col("Duplicate_Order_ID")
+    flagged = cleaned if "Duplicate_Order_ID" in cleaned.columns else flag_duplicate_keys(cleaned, key)
     fields = dict.fromkeys([c for c in sales.CLEANED_COLUMNS if c != "Sales_ID"] + [key])
-    per_record = cleaned.groupBy(*fields).agg(F.count(F.lit(1)).alias("_rows"))
-    flags = {**{f: F.col(f) for f in sales.REPAIR_FLAGS}, "_mismatch": ~F.col("Revenue_Match")}
-    per_key = (per_record.groupBy(key)
-               .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_records"),
-                    *[F.sum(F.when(flag, F.col("_rows")).otherwise(0)).alias(f) for f, flag in flags.items()]))
-
-    def total(c):
-        return F.coalesce(F.sum(c), F.lit(0))
+    surplus = (flagged.where(repeated).groupBy(*fields).agg((F.count(F.lit(1)) - 1).alias("_surplus"))
+               .agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("_surplus")))
 
     metrics = [
-        ("Total rows", total("_rows")),
-        ("Duplicate full rows", total("_rows") - total("_records")),
-        ("Rows with duplicate Order_ID", total(F.when(F.col("_rows") > 1, F.col("_rows")))),
-        ("Original missing units", total("Units_Was_Missing")),
-        ("Original invalid units", total("Units_Was_Invalid")),
-        ("Original missing MRP", total("MRP_Was_Missing")),
-        ("Original missing discount", total("Discount_Was_Missing")),
-        ("Original invalid discount", total("Discount_Was_Invalid")),
-        ("Missing or invalid dates", total("Date_Was_Missing")),
-        ("Revenue mismatches", total("_mismatch")),
+        ("Total rows", F.count(F.lit(1))),
+        ("Duplicate full rows", F.coalesce(F.max("_surplus"), F.lit(0))),
+        ("Rows with duplicate Order_ID", count_if(repeated)),
+        ("Original missing units", count_if(F.col("Units_Was_Missing"))),
+        ("Original invalid units", count_if(F.col("Units_Was_Invalid"))),
+        ("Original missing MRP", count_if(F.col("MRP_Was_Missing"))),
+        ("Original missing discount", count_if(F.col("Discount_Was_Missing"))),
+        ("Original invalid discount", count_if(F.col("Discount_Was_Invalid"))),
+        ("Missing or invalid dates", count_if(F.col("Date_Was_Missing"))),
+        ("Revenue mismatches", count_if(~F.col("Revenue_Match"))),
     ]
-    return labelled_counts(per_key, metrics, "Metric", "Count")
+    return labelled_counts(flagged.join(F.broadcast(surplus)), metrics, "Metric", "Count")
 
 
 def validation_report(validated: DataFrame) -> DataFrame:

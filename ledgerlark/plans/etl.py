@@ -48,9 +48,10 @@ def run_etl(spark: SparkSession, raw: DataFrame, root: str, version: str | None
 
     write_csv(quality.audit_report(raw), path("audit_report"))
     cleaned = store(stages.clean(raw), "cleaned_sales")
-    write_csv(quality.cleaning_report(cleaned), path("cleaning_report"))
+    flagged = stages.flag_repeats(cleaned)
+    write_csv(quality.cleaning_report(flagged), path("cleaning_report"))
 
-    checked = stages.validate(cleaned)
+    checked = stages.validate(flagged)
     rules.write_by_status(checked, path("validated_sales"))
     validated = spark.read.schema(checked.schema).parquet(published["validated_sales"][0])
     write_csv(quality.validation_report(validated), path("validation_report"))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ledgerlark.operators import numbering
 from ledgerlark.plans import cleaning, profiling, validation, warehouse
+from ledgerlark.session import materialize
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -49,3 +51,12 @@ def test_dimension_filters_reach_the_scan(spark, small_dir):
     plan = physical(warehouse.filtered_kpis(spark, small_dir, years=(2024, 2025), regions=("Mumbai", "Pune", "Hyderabad"), channels=("Online",)))
     assert "PushedFilters: [In(Year, [2024,2025])" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_values_are_numbered_without_sorting_all_rows(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(numbering, "materialize", lambda df, name: plans.append(physical(df)) or materialize(df, name))
+    rows = spark.createDataFrame([(3, "a"), (1, "b"), (2, "a"), (4, None)], "Sales_ID long, v string")
+    got = numbering.first_appearance_ids(rows, ["v"], ["Sales_ID"], "id").collect()
+    assert sorted((r["id"], r["v"]) for r in got) == [(1, "b"), (2, "a"), (3, None)]
+    assert "SortAggregate" not in plans[0]
