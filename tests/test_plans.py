@@ -60,3 +60,11 @@ def test_values_are_numbered_without_sorting_all_rows(spark, monkeypatch):
     got = numbering.first_appearance_ids(rows, ["v"], ["Sales_ID"], "id").collect()
     assert sorted((r["id"], r["v"]) for r in got) == [(1, "b"), (2, "a"), (3, None)]
     assert "SortAggregate" not in plans[0]
+
+
+def test_lines_delivered_twice_are_dropped_in_the_sort_that_numbers_them(spark):
+    rows = [("b", 2, "z"), ("a", 3, "y"), ("a", 2, "x"), ("a", 2, "x"), ("b", 70000, "w"), ("b", 2, "z")]
+    df = spark.createDataFrame(rows, "src_file string, line_no long, v string")
+    numbered = numbering.sequential_ids(df, once=True)
+    assert sorted((r["Sales_ID"], r["v"]) for r in numbered.collect()) == [(1, "x"), (2, "y"), (3, "z"), (4, "w")]
+    assert "SortAggregate" not in physical(numbered)
