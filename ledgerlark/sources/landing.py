ingest_landing_files: look up field names once per file

Symptom: Parsing landing lines took 2,552 CPU seconds per GB of input, most of it after lines had met their file's header.
Evidence: That stage took 31 of the 38 JVM CPU seconds; every line searched its header again for each of the 13 field names, several times over.
Fix: Work out where each field stands in a file's header before the join, so a line only picks its fields by number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 383 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 74 -> 12 s, peak JVM execution memory of a task 253 -> 394 MB; at 6 GB of input CPU 5942 -> 1166 s, shuffle 5.76 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 68 -> 23 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 1120 -> 402 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 78 -> 11 s, peak JVM execution memory of a task 253 -> 394 MB.

@@ -8,6 +8,8 @@ huge file does not end up in one task).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,23 +107,27 @@ def _data_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
     return data.join(header_table, "src_file")
 
 
+def _field_places(header_table: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """How many fields each file's header has, and where each of ``fields`` stands in it (from 0; -1 if absent)."""
+    return header_table.select("src_file", F.size("_header").alias("_width"), *[
+        (F.array_position("_header", F.lit(name)) - 1).cast("int").alias(f"_at{i}") for i, name in enumerate(fields)])
+
+
 def parsed_lines(lines: DataFrame, header_table: DataFrame | None = None, fields=sales.RAW_FIELDS) -> DataFrame:
     """Every non-empty data line: src_file, line_no, line, the fields by header name, and ``reason``.
 
     ``reason`` is null for good lines and says what is wrong with the others.
-    An empty field is null, anything else is kept exactly.
+    An empty field is null, anything else is kept exactly.  Field names are looked
+    up once per file, before its lines are joined to its header.
     """
     header_table = header_table if header_table is not None else headers(lines)
-    parsed = _data_lines(lines, header_table)
+    parsed = _data_lines(lines, _field_places(header_table, fields))
     reason = (F.when(F.col("_unclosed"), F.lit(UNCLOSED_QUOTE))
-              .when(F.size("_fields") != F.size("_header"), F.lit(WRONG_FIELD_COUNT)))
-
-    def field(name: str) -> Column:
-        idx = F.array_position("_header", F.lit(name)).cast("int")
-        value = F.when(idx > 0, F.try_element_at("_fields", idx))
-        return F.when(value != "", value).alias(name)
-
-    return parsed.select("src_file", "line_no", "line", *[field(c) for c in fields], reason.alias("reason"))
+              .when(F.size("_fields") != F.col("_width"), F.lit(WRONG_FIELD_COUNT)))
+    values = [F.get("_fields", F.col(f"_at{i}")) for i in range(len(fields))]
+    return parsed.select("src_file", "line_no", "line",
+                         *[F.when(value != "", value).alias(name) for name, value in zip(fields, values)],
+                         reason.alias("reason"))
 
 
 def good_rows(parsed: DataFrame, fields=sales.RAW_FIELDS) -> DataFrame:

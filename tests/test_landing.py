@@ -43,3 +43,23 @@ def test_fields_are_taken_by_header_name(spark):
     df = lines(spark, [("g.csv", 1, swapped), ("g.csv", 2, "Men,7" + GOOD[len("7,Men"):])])
     row = landing.parse_lines(df)[0].first()
     assert (row["Order_ID"], row["Gender_Category"]) == ("7", "Men")
+
+
+def test_field_names_are_looked_up_once_per_file(spark):
+    df = lines(spark, [("g.csv", 1, HEADER), ("g.csv", 2, GOOD)])
+    plan = landing.parsed_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    above, join, _ = plan.partition("Join Inner")
+    assert join and "array_position" not in above
+
+
+def test_odd_headers_and_files_without_one(spark):
+    # Made-up landing lines: a repeated and a missing field name, a file delivered
+    # twice, a file without a header, and null lines.
+    df = lines(spark, [
+        ("a.csv", 1, "x,y,x"), ("a.csv", 2, "1,,3"), ("a.csv", 2, "1,,3"), ("a.csv", 1, "x,y,x"), ("a.csv", 3, "1,2"), ("a.csv", 4, None),
+        ("b.csv", 2, "4,5"), ("c.csv", 1, None), ("c.csv", 2, "6"), (None, 1, "x"), (None, 2, "7"),
+    ])
+    got = landing.parsed_lines(df, fields=("x", "y", "z")).where("src_file = 'a.csv'").select("line_no", "x", "y", "z", "reason")
+    assert sorted(map(tuple, got.collect())) == [(2, "1", None, None, None)] * 2 + [(3, "1", "2", None, "wrong field count")]
+    others = landing.parsed_lines(df, fields=("x",)).where("src_file <> 'a.csv' OR src_file IS NULL").select("src_file", "x")
+    assert [tuple(r) for r in others.collect()] == [("c.csv", None)]
