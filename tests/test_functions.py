@@ -63,6 +63,18 @@ def test_drop_date_comes_from_the_path(spark):
     assert got == [dt.date(2023, 1, 11), None]
 
 
+def test_drop_date_is_null_for_days_that_do_not_exist(spark):
+    paths = ["2024/02/29/a", "x/2023/02/29/a", "x/2024/13/01/a", "x/2024/00/10/a", "x/0000/01/01/a", "x/0001/01/01/a", "x/2024/1/05/a",
+             "x2024/01/05/a", "2024/01/05", "2024/01/05/", "2024/01/05/2024/01/06/a", "2024/01/05/b/a", "2024/01/05/a\n", "", None]
+    first, old, last = dt.date(2024, 2, 29), dt.date(1, 1, 1), dt.date(2024, 1, 5)
+    assert one_col(spark, paths, dates.drop_date) == [first, None, None, None, None, old, None, None, None, last, dt.date(2024, 1, 6), None, last, None, None]
+
+
+def test_drop_date_searches_a_path_once(spark):
+    plan = spark.range(1).select(F.col("id").cast("string").alias("p")).select(dates.drop_date("p").alias("day"))._jdf.queryExecution().analyzed().toString()
+    assert plan.lower().count("regexp_extract(") + plan.lower().count("rlike") == 1
+
+
 # Units, price and expected net revenue at a 50% discount; these half-cent
 # cases separate rounding rules (plain round and bround each miss some).
 ROUNDING_CASES = [
