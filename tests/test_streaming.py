@@ -105,3 +105,12 @@ def test_snapshots_stand_in_for_the_batches_before_them(spark, scratch_dir):
     assert rows_of(latest_per_key(spark, path, ["k"])) == [("", "3"), ("a", "2"), ("b", "5")]
     # Only the newest snapshot and later batches are read.
     assert read_changelog(spark, snapshots_path(path)).where("batch_id = 3").count() == 3
+
+
+def test_state_keys_are_not_counted_unless_the_session_asks(spark):
+    session = spark.newSession()
+    monitors.keep_state_on_disk(session)
+    assert session.conf.get(monitors.COUNT_STATE_KEY) == "false"
+    session.conf.set(monitors.COUNT_STATE_KEY, "true")
+    monitors.keep_state_on_disk(session)
+    assert session.conf.get(monitors.COUNT_STATE_KEY) == "true"
