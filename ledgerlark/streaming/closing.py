@@ -39,13 +39,14 @@ def _closed_days(rows: DataFrame) -> DataFrame:
 def _write(work: str):
     """Write what a batch closed, its late rows, and the latest day it has seen."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        held = materialize(batch, "delivery-batch")
+        before = read_batch(batch.sparkSession, f"{work}/latest", batch_id - 1, LATEST_SCHEMA).first()["latest"] if batch_id else None
+        late = F.col("delivery_day").isNull() | F.coalesce(F.col("delivery_day") < F.lit(before).cast("date"), F.lit(False))
+        # Rows in time are only needed for their day.
+        held = materialize(batch.withColumn("_row", F.when(late, F.col("_row"))), "delivery-batch")
         rows = held.where("lines IS NULL")
-        before = read_batch(held.sparkSession, f"{work}/latest", batch_id - 1, LATEST_SCHEMA).first()["latest"] if batch_id else None
         latest = rows.agg(F.greatest(F.max("delivery_day"), F.lit(before).cast("date")).alias("latest"))
-        late = rows.where(F.col("delivery_day").isNull() | F.coalesce(F.col("delivery_day") < F.lit(before).cast("date"), F.lit(False)))
         write_batch(held.where("lines IS NOT NULL").select("delivery_day", "lines", "revenue"), f"{work}/closed", batch_id)
-        write_batch(late.select("delivery_day", "_row.*"), f"{work}/late", batch_id)
+        write_batch(rows.where(late).select("delivery_day", "_row.*"), f"{work}/late", batch_id)
         write_batch(latest, f"{work}/latest", batch_id)
     return handle
 

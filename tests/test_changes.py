@@ -10,6 +10,7 @@ from ledgerlark.operators.kpis import kpi_cube
 from ledgerlark.plans import cube, increments
 from ledgerlark.sources.publish import read_published
 from ledgerlark.sources.tables import read_star
+from ledgerlark.streaming import closing
 from ledgerlark.streaming.closing import close_delivery_days, late_rows
 from tests.helpers import raw_frame, raw_row
 
@@ -58,6 +59,18 @@ def test_days_close_once_whatever_the_batches(spark, scratch_dir):
     assert rows_of(at_once) == [(day(1), 4, 8.3), closed[1]]
 
 
+def test_only_late_rows_are_stored_whole(spark, scratch_dir, monkeypatch):
+    stored = []
+    materialize = closing.materialize
+    monkeypatch.setattr(closing, "materialize", lambda df, name: stored.append(materialize(df, name)) or stored[-1])
+    late = raw_row("landing/2024/02/01/a.csv", 3, Region=None)
+    for number, rows in enumerate([[raw_row("landing/2024/02/03/a.csv", 2)], [late, raw_row("landing/2024/02/03/a.csv", 4)]]):
+        raw_frame(spark, rows).coalesce(1).write.parquet(f"{scratch_dir}/in/part={number}")
+        close_delivery_days(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/work")
+    assert [tuple(r["_row"]) for held in stored for r in held.where("_row IS NOT NULL").collect()] == [late]
+    assert rows_of(late_rows(spark, f"{scratch_dir}/work")) == [(dt.date(2024, 2, 1), *late)]
+
+
 def test_warnings_are_released_once(spark, small_dir, scratch_dir):
     rows = [
         raw_row(line_no=2, Order_ID="900001"), raw_row(line_no=3, Order_ID="900001", Size="L"),
